@@ -38,22 +38,29 @@ def trim_space(c: str | Column) -> Column:
 def strict_date(c: str | Column) -> Column:
     """A real calendar date written yyyy-M-d with a four-digit year, else null."""
     c = as_col(c)
-    return F.when(c.rlike(DATE_TEXT), F.try_to_date(c, "yyyy-M-d"))
+    return F.when(c.rlike(DATE_TEXT), c.try_cast("date"))
+
+
+def _padded(pattern: str) -> str:
+    """The pattern with optional surrounding white space."""
+    return r"^\s*" + pattern[1:-1] + r"\s*$"
 
 
 def strict_int(c: str | Column, trim: bool = True, signed: bool = True) -> Column:
-    """The integer the text spells, else null (out-of-range values are null)."""
+    """The integer the text spells, else null (out-of-range values are null).
+
+    One anchored regular expression validates the text (with surrounding
+    white space when ``trim``); the cast itself ignores that white space.
+    """
     c = as_col(c)
-    text = trim_space(c) if trim else c
     pattern = SIGNED_INT_TEXT if signed else DIGITS_TEXT
-    return F.when(text.rlike(pattern), text.try_cast("int"))
+    return F.when(c.rlike(_padded(pattern) if trim else pattern), c.try_cast("int"))
 
 
 def strict_double(c: str | Column, trim: bool = True) -> Column:
     """A plain decimal number as double; blank, junk and 'NaN' give null."""
     c = as_col(c)
-    text = trim_space(c) if trim else c
-    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+    return F.when(c.rlike(_padded(DECIMAL_TEXT) if trim else DECIMAL_TEXT), c.try_cast("double"))
 
 
 def utc_minute_instant(c: str | Column) -> Column:

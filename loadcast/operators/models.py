@@ -189,7 +189,8 @@ def model_leaderboard(design: DataFrame, features: Sequence[str], label: str,
     params = params or {}
     spark = design.sparkSession
     cols = list(dict.fromkeys([*features, label, "split", "fold"]))
-    data = design.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    slots = spark.sparkContext.defaultParallelism
+    data = design.select(*cols).repartition(slots).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = data.filter(F.col("split") == "train")
         test = data.filter(F.col("split") == "test")

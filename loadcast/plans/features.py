@@ -30,6 +30,7 @@ from loadcast.operators.enrich import (attach_means, carbon_means, holiday_flag,
                                        join_weather_aligned, weather_means)
 from loadcast.operators.stats import impute_median, impute_mode, quartile_flags
 from loadcast.operators.windows import WEATHER_MEASURES, series_window_features
+from loadcast.session import stage_table
 
 CARBON_MEASURES = ("carbon_intensity_forecast", "carbon_intensity_actual")
 
@@ -83,6 +84,7 @@ def build_features(series: DataFrame, *, calendar: DataFrame | None = None,
     df = series_window_features(df, "demand_current", prefix="demand", lags=(1, 24, 168),
                                 means=(24, 168), stds=(24,), rate=True,
                                 extra_lags=weather_lags, extra_rates=carbon_rates, keys=keys)
+    df = stage_table(df, "feature-windows")
     df = quartile_flags(df, "demand_current", keys=keys, approx=approx)
     measures = [f.name for f in df.schema.fields
                 if f.dataType.simpleString() == "double" and f.name not in (value, "TSD", "ENGLAND_WALES_DEMAND")]
@@ -136,6 +138,7 @@ def build_training_features(series: DataFrame, *, calendar: DataFrame | None = N
     df = series_window_features(df, "target", prefix="target", lags=(1, 24, 168), means=(24, 168),
                                 stds=(), rate=False, ratio=True, include_current=include_current,
                                 means_current=include_current, keys=keys)
+    df = stage_table(df, "training-windows")
     imputable = [c for c in ("target_lag_1h", "target_lag_24h", "target_lag_168h", "target_ma_24h",
                              "target_ma_168h", "target_to_daily_avg") if c in df.columns]
     return impute_median(df, imputable, keys=keys, approx=approx)

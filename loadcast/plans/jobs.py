@@ -381,10 +381,17 @@ def standard_scale(spark, tables):
     return out.select("record_id", *[f"{f}_scaled" for f in md.LAG_FEATURES])
 
 
-def _fit_predict(spark, tables, name: str):
+def _lag_design(spark, tables):
+    """The lag design spread over every task slot and persisted for fitting."""
     split = _lag_split(spark, tables).drop("_rn", "_n")
-    train = split.filter(F.col("split") == "train")
-    test = split.filter(F.col("split") == "test")
+    cols = ["record_id", "series_id", *md.LAG_FEATURES, "ND", "split"]
+    return split.select(*cols).repartition(spark.sparkContext.defaultParallelism).persist()
+
+
+def _fit_predict(spark, tables, name: str):
+    design = _lag_design(spark, tables)
+    train = design.filter(F.col("split") == "train")
+    test = design.filter(F.col("split") == "test")
     model = md.model_pipeline(name, md.LAG_FEATURES, "ND").fit(train)
     return model.transform(test).select("record_id", "series_id", "predicted_demand")
 
@@ -406,7 +413,8 @@ def fit_linear(spark, tables):
 def cross_validate(spark, tables):
     split = _lag_split(spark, tables)
     train = md.assign_folds(split.filter(F.col("split") == "train")).drop("_rn", "_n")
-    train = train.select("record_id", *md.LAG_FEATURES, "ND", "fold").persist()
+    train = (train.select("record_id", *md.LAG_FEATURES, "ND", "fold")
+             .repartition(spark.sparkContext.defaultParallelism).persist())
     try:
         rows = [(name, *md.cross_validate(train, name, md.LAG_FEATURES, "ND")) for name in md.MODEL_ORDER]
     finally:
@@ -416,7 +424,8 @@ def cross_validate(spark, tables):
 
 # ---------------------------------------------------------------- feature tables
 
-def _full_features(spark, tables):
+def full_feature_table(spark, tables):
+    """The wide feature table (full profile), not written anywhere."""
     return build_features(_series(spark, tables), calendar=read_table(spark, tables, "holiday_calendar"),
                           sites=_sites(spark, tables), weather=_weather(spark, tables),
                           carbon=_carbon(spark, tables))
@@ -424,13 +433,13 @@ def _full_features(spark, tables):
 
 def build_feature_table(spark, tables, run_ts: str = RUN_TS):
     root = fresh_path(spark, "features")
-    manifest = io.write_features(_full_features(spark, tables), root, run_ts)
+    manifest = io.write_features(full_feature_table(spark, tables), root, run_ts)
     path = manifest.select("path").first()["path"]
     return spark.read.parquet(path)
 
 
 def write_feature_snapshot(spark, tables, run_ts: str = RUN_TS):
-    return io.write_features(_full_features(spark, tables), fresh_path(spark, "features"), run_ts)
+    return io.write_features(full_feature_table(spark, tables), fresh_path(spark, "features"), run_ts)
 
 
 def build_training_table(spark, tables):
@@ -455,7 +464,7 @@ def publish_readings_stream(spark, tables):
 
 def publish_features_stream(spark, tables):
     base = fresh_path(spark, "features-stream")
-    features = _full_features(spark, tables)
+    features = full_feature_table(spark, tables)
     pub.publish_features(spark, features, f"{base}/staging", f"{base}/sink", f"{base}/checkpoint")
     return pub.read_messages(spark, f"{base}/sink")
 
