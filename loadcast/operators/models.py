@@ -112,7 +112,8 @@ def gradient_boost(label: str, stages: int = 100, max_depth: int = 3, rate: floa
     """Squared-loss boosting of shallow trees."""
     return GBTRegressor(featuresCol="features", labelCol=label, predictionCol="predicted_demand",
                         maxIter=stages, maxDepth=max_depth, stepSize=rate, lossType="squared",
-                        subsamplingRate=1.0, featureSubsetStrategy="all", seed=seed, cacheNodeIds=True)
+                        subsamplingRate=1.0, featureSubsetStrategy="all", seed=seed, cacheNodeIds=False,
+                        checkpointInterval=10)
 
 
 def linear(label: str, features_col: str = "features") -> LinearRegression:
@@ -152,12 +153,12 @@ def linear_coefficients(model: PipelineModel, features: Sequence[str]) -> list[t
 
 
 def cross_validate(train: DataFrame, name: str, features: Sequence[str], label: str,
-                   fold_col: str = "fold", parallelism: int = 5, **params) -> tuple[float, float]:
+                   fold_col: str = "fold", folds: int = 5, parallelism: int = 5, **params) -> tuple[float, float]:
     """Mean and population deviation of the fold MAEs (folds given by ``fold_col``)."""
     pipe = model_pipeline(name, features, label, **params)
     evaluator = RegressionEvaluator(labelCol=label, predictionCol="predicted_demand", metricName="mae")
     cv = CrossValidator(estimator=pipe, estimatorParamMaps=ParamGridBuilder().build(), evaluator=evaluator,
-                        foldCol=fold_col, parallelism=parallelism, collectSubModels=False)
+                        numFolds=folds, foldCol=fold_col, parallelism=parallelism, collectSubModels=False)
     fitted = cv.fit(train)
     return float(fitted.avgMetrics[0]), float(fitted.stdMetrics[0])
 
@@ -199,7 +200,7 @@ def model_leaderboard(design: DataFrame, features: Sequence[str], label: str,
             p = params.get(name, {})
             model = model_pipeline(name, features, label, **p).fit(train)
             metrics = holdout_metrics(model, test, label)
-            metrics["cv_mae"], metrics["cv_std"] = cross_validate(train, name, features, label, **p) \
+            metrics["cv_mae"], metrics["cv_std"] = cross_validate(train, name, features, label, folds=folds, **p) \
                 if folds else (float("nan"), float("nan"))
             fitted.append(FittedModel(name, model, list(features), metrics))
     finally:
