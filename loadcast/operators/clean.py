@@ -130,7 +130,7 @@ def sort_chronological(clean: DataFrame) -> DataFrame:
              F.col("fetched_at").asc(), F.col("record_id").asc()]
     levels = [("_ts", F.col("timestamp"), F.col("_ts").asc_nulls_last()),
               ("_sid", F.col("series_id"), F.col("_sid").asc())]
-    return number_rows(clean, (), order, levels).withColumnRenamed(ROW_NUMBER, "position")
+    return number_rows(clean, (), order, levels, null_safe=True).withColumnRenamed(ROW_NUMBER, "position")
 
 
 def _ranked(series: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -38,7 +38,7 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
 
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                 buckets: Sequence[tuple[str, Column, Column]],
-                with_count: bool = False) -> DataFrame:
+                with_count: bool = False, null_safe: bool = False) -> DataFrame:
     """Add ``_rn``: the 1-based position of each row within ``keys`` in ``order``.
 
     ``buckets`` is a list of levels ``(name, value, sort)``: ``value`` is the
@@ -50,6 +50,10 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     finest-level bucket are numbered in one task, so choose levels that keep
     those groups small. With ``with_count``, ``_n`` is the number of rows of
     the key group. Ties in ``order`` get distinct numbers in arbitrary order.
+
+    Key and bucket values must not be null unless ``null_safe`` is set: the
+    offsets then join with null-safe equality, which costs a re-shuffle of
+    the rows, as the join no longer matches their partitioning.
     """
     keys = list(keys)
     added = [name for name, _, _ in buckets if name not in df.columns]
@@ -67,7 +71,8 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
         if with_count and i == 0:
             total = Window.partitionBy(*keys) if keys else Window.partitionBy()
             offsets = offsets.withColumn(ROW_COUNT, F.sum("_cnt").over(total))
-        out = _null_safe_join(out, offsets.drop("_cnt"), group)
+        offsets = offsets.drop("_cnt")
+        out = _null_safe_join(out, offsets, group) if null_safe else out.join(offsets, group, "inner")
     finest = keys + level_keys
     w_rows = Window.partitionBy(*finest).orderBy(*order)
     offset = sum((F.col(f"_off{i}") for i in range(len(buckets))), F.lit(0))

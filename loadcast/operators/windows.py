@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcast.operators.clean import SERIES_KEYS, day_bucket, series_order
@@ -19,6 +19,9 @@ from loadcast.operators.numbering import (DEFAULT_BLOCK_ROWS, ROW_NUMBER, block_
                                           number_rows, originals, with_lookback_blocks)
 
 RATIO_EPSILON = 1e-6
+# Trailing means longer than this use running sums (O(1) per row) instead of a
+# sliding frame, which Spark re-aggregates row by row (O(frame) per row).
+SLIDING_LIMIT = 48
 
 
 def series_window_features(series: DataFrame, value: str = "ND", *,
@@ -55,7 +58,7 @@ def series_window_features(series: DataFrame, value: str = "ND", *,
     order = list(order) if order is not None else series_order()
     buckets = list(buckets) if buckets is not None else day_bucket()
     rph = rows_per_hour
-    reach = [k * rph for k in lags] + [k * rph - (1 if means_current else 0) for k in means] + [k * rph - 1 for k in stds]
+    reach = [k * rph for k in lags] + [k * rph + (0 if means_current else 1) for k in means] + [k * rph - 1 for k in stds]
     if rate or extra_rates:
         reach.append(rph)
     reach += [k * rph for ks in extra_lags.values() for k in ks]
@@ -70,7 +73,14 @@ def series_window_features(series: DataFrame, value: str = "ND", *,
     cols: dict[str, Column] = {}
     for k in lags:
         cols[f"{prefix}_lag_{k}h"] = F.lag(v, k * rph).over(w)
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    long_means = [k for k in means if k * rph > SLIDING_LIMIT]
+    if long_means:
+        cols["_rsum"] = F.sum(v).over(running)
+        cols["_rcnt"] = F.count(v).over(running)
     for k in means:
+        if k in long_means:
+            continue
         frame = w.rowsBetween(-(k * rph - 1), 0) if means_current else w.rowsBetween(-k * rph, -1)
         cols[f"{prefix}_ma_{k}h"] = F.avg(v).over(frame)
     for k in stds:
@@ -86,7 +96,27 @@ def series_window_features(series: DataFrame, value: str = "ND", *,
             cols[f"{c}_lag_{k}h"] = F.lag(F.col(c), k * rph).over(w)
     for c in extra_rates:
         cols[f"{c}_rate_1h"] = F.col(c) - F.lag(F.col(c), rph).over(w)
-    return originals(blocked.withColumns(cols)).drop(ROW_NUMBER)
+    out = blocked.withColumns(cols)
+    if long_means:
+        out = out.withColumns({f"{prefix}_ma_{k}h": _running_mean(w, k * rph, means_current)
+                               for k in long_means}).drop("_rsum", "_rcnt")
+    return originals(out).drop(ROW_NUMBER)
+
+
+def _running_mean(w, n: int, include_current: bool) -> Column:
+    """Mean of the non-null values in the n rows ending at (or just before) the current row.
+
+    Differences of running sums and counts; a block restarts the sums, so
+    they stay within a block's rows and keep full double precision.
+    """
+    start = F.lag("_rsum", n).over(w), F.lag("_rcnt", n).over(w)
+    s_end, c_end = (F.col("_rsum"), F.col("_rcnt")) if include_current else \
+        (F.lag("_rsum", 1).over(w), F.lag("_rcnt", 1).over(w))
+    if not include_current:
+        start = F.lag("_rsum", n + 1).over(w), F.lag("_rcnt", n + 1).over(w)
+    total = F.coalesce(s_end, F.lit(0.0)) - F.coalesce(start[0], F.lit(0.0))
+    count = F.coalesce(c_end, F.lit(0)) - F.coalesce(start[1], F.lit(0))
+    return F.when(count > 0, total / count)
 
 
 def lag_columns(df: DataFrame, columns: Sequence[str], lags: Sequence[int], *,

@@ -47,48 +47,56 @@ def carbon_by_interval(carbon: DataFrame) -> DataFrame:
 def build_features(series: DataFrame, *, calendar: DataFrame | None = None,
                    sites: DataFrame | None = None, weather: DataFrame | None = None,
                    carbon: DataFrame | None = None, value: str = "ND",
-                   keys: Sequence[str] = SERIES_KEYS, approx: bool = False) -> DataFrame:
+                   keys: Sequence[str] = SERIES_KEYS, approx_medians: bool = True) -> DataFrame:
     """The wide feature table: one row per series row.
 
     ``series`` are series rows (see ``series_rows``). Weather needs ``sites``
     to find each series' city; without weather or carbon their families are
-    left out. ``approx`` switches the per-series medians and quartiles to
-    sketches.
+    left out. Only the columns the row-offset windows read travel through
+    the window shuffle and sorts; calendar, band and flag columns are
+    row-local and are added after it. The joined inputs are staged once, so
+    the row numbering's count and row branches read files instead of each
+    re-running the scan, parse and joins. Medians for the final fill come from
+    ``percentile_approx`` sketches unless ``approx_medians`` is false.
     """
     df = series.withColumn("datetime", F.col("timestamp"))
-    df = cal.calendar_parts(df)
-    df = cal.cyclical_encoding(df)
-    df = cal.day_flags(df)
-    df = cal.time_of_day_flags(df)
-    df = cal.season_flags(df)
     if calendar is not None:
         df = holiday_flag(df, calendar, date_col=SERIES_DAY if SERIES_DAY in df.columns else None)
     weather_lags: dict[str, Sequence[int]] = {}
     if weather is not None and sites is not None:
         df = join_weather_aligned(df, sites, weather).withColumnRenamed("observations", "weather_observations")
         df = standardize_weather(df)
-        df = df.withColumns(degree_day_columns(F.col("temperature")))
-        df = temperature_bands(df, "temperature")
-        df = heat_index(df, "temperature", "humidity")
-        df = wind_chill(df, "temperature", "wind_speed")
-        df = weather_bands(df, "wind_speed", "humidity", "pressure")
         weather_lags = {m: (1, 24) for m in WEATHER_MEASURES}
     carbon_rates: list[str] = []
     if carbon is not None:
         per = carbon_by_interval(carbon)
         df = df.join(per, df["timestamp"] == per["_ctime"], "left").drop("_ctime")
-        df = carbon_bands(df)
-        df = carbon_forecast_error(df)
         carbon_rates = list(CARBON_MEASURES)
-    df = df.withColumn("demand_current", F.col(value))
+    df = stage_table(df.withColumn("demand_current", F.col(value)), "feature-inputs")
     df = series_window_features(df, "demand_current", prefix="demand", lags=(1, 24, 168),
                                 means=(24, 168), stds=(24,), rate=True,
                                 extra_lags=weather_lags, extra_rates=carbon_rates, keys=keys)
+    df = cal.calendar_parts(df)
+    df = cal.cyclical_encoding(df)
+    df = cal.day_flags(df)
+    df = cal.time_of_day_flags(df)
+    df = cal.season_flags(df)
+    if weather_lags:
+        df = df.withColumns(degree_day_columns(F.col("temperature")))
+        df = temperature_bands(df, "temperature")
+        df = heat_index(df, "temperature", "humidity")
+        df = wind_chill(df, "temperature", "wind_speed")
+        df = weather_bands(df, "wind_speed", "humidity", "pressure")
+    if carbon_rates:
+        df = carbon_bands(df)
+        df = carbon_forecast_error(df)
     df = stage_table(df, "feature-windows")
-    df = quartile_flags(df, "demand_current", keys=keys, approx=approx)
+    df = quartile_flags(df, "demand_current", keys=keys)
+    never_null = {"hour_sin", "hour_cos", "dow_sin", "dow_cos", "month_sin", "month_cos", "doy_sin", "doy_cos"}
     measures = [f.name for f in df.schema.fields
-                if f.dataType.simpleString() == "double" and f.name not in (value, "TSD", "ENGLAND_WALES_DEMAND")]
-    df = impute_median(df, measures, keys=keys, approx=approx)
+                if f.dataType.simpleString() == "double" and f.name not in never_null
+                and f.name not in (value, "TSD", "ENGLAND_WALES_DEMAND")]
+    df = impute_median(df, measures, keys=keys, approx=approx_medians)
     strings = [c for c in ("city", "carbon_intensity_index") if c in df.columns]
     return impute_mode(df, strings)
 
@@ -135,10 +143,10 @@ def build_training_features(series: DataFrame, *, calendar: DataFrame | None = N
         df = attach_means(df, weather_means(weather))
     if carbon is not None:
         df = attach_means(df, carbon_means(carbon))
+    df = stage_table(df, "training-inputs")
     df = series_window_features(df, "target", prefix="target", lags=(1, 24, 168), means=(24, 168),
                                 stds=(), rate=False, ratio=True, include_current=include_current,
                                 means_current=include_current, keys=keys)
-    df = stage_table(df, "training-windows")
     imputable = [c for c in ("target_lag_1h", "target_lag_24h", "target_lag_168h", "target_ma_24h",
                              "target_ma_168h", "target_to_daily_avg") if c in df.columns]
     return impute_median(df, imputable, keys=keys, approx=approx)

@@ -25,7 +25,7 @@ from loadcast.operators import stats as st
 from loadcast.operators import windows as win
 from loadcast.plans.features import build_features, build_training_features
 from loadcast.plans.ingest import run_ingestion
-from loadcast.session import fresh_path
+from loadcast.session import fresh_path, stage_table
 from loadcast.sources import decode as dec
 from loadcast.sources import io
 from loadcast.sources.schemas import CLEAN_DEMAND, DEMAND_RECORDS
@@ -375,7 +375,7 @@ def train_test_split(spark, tables):
 
 
 def standard_scale(spark, tables):
-    split = _lag_split(spark, tables)
+    split = stage_table(_lag_split(spark, tables).drop("_rn", "_n"), "lag-split")
     stats = md.scaling_stats(split.filter(F.col("split") == "train"), md.LAG_FEATURES)
     out = md.standard_scale(split, stats, md.LAG_FEATURES)
     return out.select("record_id", *[f"{f}_scaled" for f in md.LAG_FEATURES])
@@ -405,8 +405,8 @@ def fit_gradient_boost(spark, tables):
 
 
 def fit_linear(spark, tables):
-    split = _lag_split(spark, tables)
-    model = md.model_pipeline("linear_regression", md.LAG_FEATURES, "ND").fit(split.filter(F.col("split") == "train"))
+    design = _lag_design(spark, tables)
+    model = md.model_pipeline("linear_regression", md.LAG_FEATURES, "ND").fit(design.filter(F.col("split") == "train"))
     return spark.createDataFrame(md.linear_coefficients(model, md.LAG_FEATURES), "term string, coefficient double")
 
 

@@ -76,3 +76,16 @@ def test_series_never_mix(spark):
     out = win.series_window_features(df, "ND", lags=(1, 24), means=(24,), stds=(), rate=False, block_rows=7)
     b = out.filter(F.col("series_id") == "B").agg(F.max("demand_lag_1h"), F.min("demand_lag_1h"), F.max("demand_ma_24h")).first()
     assert tuple(b) == (-1.0, -1.0, -1.0)
+
+
+def test_past_only_means_equal_plain_window(spark, odd):
+    series = _series(spark, odd)
+    ours = win.series_window_features(series, "ND", lags=(), means=(24, 168), stds=(), rate=False,
+                                      means_current=False, block_rows=53)
+    w = Window.partitionBy("series_id").orderBy(*cl.series_order())
+    ref = series.select("record_id", F.avg("ND").over(w.rowsBetween(-24, -1)).alias("r24"),
+                        F.avg("ND").over(w.rowsBetween(-168, -1)).alias("r168"))
+    joined = ours.join(ref, "record_id")
+    bad = joined.filter((F.abs(F.coalesce("demand_ma_24h", F.lit(-1.0)) - F.coalesce("r24", F.lit(-1.0))) > 1e-6)
+                        | (F.abs(F.coalesce("demand_ma_168h", F.lit(-1.0)) - F.coalesce("r168", F.lit(-1.0))) > 1e-6))
+    assert bad.count() == 0
