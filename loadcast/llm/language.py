@@ -6,11 +6,10 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.llm.arrow import record_batch, slices
 from loadcast.llm.sampling import sample_per_label
 
 UNDETERMINED = "und"
@@ -58,35 +57,39 @@ def fit_dictionaries(docs: DataFrame, label: str = "lang", docs_per_language: in
     return LanguageDictionaries({name: b" ".join(found)[:dictionary_bytes] for name, found in sorted(texts.items())})
 
 
-def identify_language(docs: DataFrame, dictionaries: LanguageDictionaries, min_score: float = 0.5,
-                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The language of every text: ``doc_id``, ``lang_pred``, ``score`` and ``accepted``.
-
-    The whole text is compressed block by block with each dictionary; the sizes
-    are summed. ``score`` is the share of the best language if each byte saved
-    doubles its odds. A text is rejected (``accepted`` false) if the score does not
-    exceed ``min_score``, by default a tie of the two best. Null texts and texts
-    without letters are ``und``, score 0 and rejected, as is all text when no
-    dictionary exists. Ties go to the first name. Rows stay one to one, repeated or
-    null ids included.
-    """
-    schema = pa.schema([("doc_id", pa.int64()), ("lang_pred", pa.string()), ("score", pa.float64()),
-                        ("accepted", pa.bool_())])
+def language_of(text: Column, dictionaries: LanguageDictionaries, min_score: float = 0.5) -> Column:
+    """A struct of ``lang_pred``, ``score`` and ``accepted`` for a text, as ``identify_language`` returns them."""
 
-    def judge(text: str | None, compressors: dict) -> tuple[str, float, bool]:
-        words = letters(text or "")
+    def judge(value: str | None, compressors: dict) -> tuple[str, float, bool]:
+        words = letters(value or "")
         if not words or not compressors:
-            return UNDETERMINED, 0.0, False
+            return UNDETERMINED, 0.0, bool(words)
         blocks = [words[at:at + BLOCK_BYTES] for at in range(0, len(words), BLOCK_BYTES)]
         size = {name: sum(len(c.compress(b)) for b in blocks) for name, c in compressors.items()}
         best = min(size, key=size.get)
         score = 1 / sum(2.0 ** max(size[best] - s, -60) for s in size.values())
-        return best, score, score > min_score or len(size) == 1
+        return best, score, score > min_score
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.pandas_udf("lang_pred string, score double, accepted boolean")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         compressors = dictionaries.compressors()
-        for doc_ids, texts in slices(batches):
-            yield record_batch(schema, [doc_ids, *zip(*(judge(t, compressors) for t in texts))])
+        for texts in batches:
+            yield pd.DataFrame([judge(t, compressors) for t in texts], columns=["lang_pred", "score", "accepted"])
+
+    return run(text.cast("string"))
 
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(
-        run, "doc_id long, lang_pred string, score double, accepted boolean")
+
+def identify_language(docs: DataFrame, dictionaries: LanguageDictionaries, min_score: float = 0.5,
+                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The language of every text: ``doc_id``, ``lang_pred``, ``score`` and ``accepted``.
+
+    The whole text is compressed block by block with each dictionary; the sizes
+    are summed. ``score`` is the share of the best language if each byte saved
+    doubles its odds. A text is rejected (``accepted`` false) if the score does not
+    exceed ``min_score``, by default a tie of the two best. Null texts and texts
+    without letters are ``und``, score 0 and rejected. Without dictionaries every text
+    is ``und`` and those with letters are accepted. Ties go to the first name. Rows
+    stay one to one, repeated or null ids included.
+    """
+    return (docs.select(F.col(id_col).alias("doc_id"), language_of(F.col(text_col), dictionaries, min_score).alias("found"))
+            .select("doc_id", "found.*"))

@@ -60,7 +60,7 @@ def usable(vector: Column) -> Column:
     return F.coalesce((F.size(vector) > 0) & real & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20, trees: int = 32, reach: float = 0.5,
+def nearest(vectors: DataFrame, is_query: Column, k: int = 20, trees: int = 32, reach: float = 1.0,
             block_floats: int = 1 << 20, query_rows: int = 1000) -> DataFrame:
     """The ``k`` rows of ``vec_id`` and ``embedding`` with the largest inner product to each query row but itself.
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.llm import codes, contamination, language, neighbours, packing, privacy, quality, toxicity, urls
+from loadcast.llm import (codes, contamination, duplicates, language, neighbours, packing, privacy, quality,
+                          toxicity, urls)
 from loadcast.llm.sampling import fold
 from loadcast.llm.tokens import read_tokenizer
 from loadcast.session import fresh_path
@@ -97,3 +98,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark questions, verbatim or with other numbers and names."""
     found = contamination.find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
     return found.select("doc_id", "item_id", "share", "verbatim")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose three-word shingles agree to nine tenths, each named after its smallest id."""
+    return duplicates.duplicate_groups(table(spark, folder, "documents"), width=3, percent=90)
