@@ -1,11 +1,12 @@
 """Near duplicates: all documents whose word-shingle sets reach a Jaccard similarity.
 
 Two sets that are similar enough differ in at most ``d`` shingles. If the shingle
-universe is cut into segments with a tolerance of 0 or 1 each, and the tolerances
-plus one add up to ``d + 1``, then in some segment the sets differ by no more than
-its tolerance. Sets are therefore looked up by the content of each segment and, where
-the tolerance is 1, also by that content with one shingle deleted. Documents that meet
-in a segment are compared by shingle counts, then exactly by their texts.
+universe is cut into ``m`` segments, the two agree on at least ``m - d`` of them, so of any
+``d + 1`` segments that both choose by one common order, one is the same. The order puts
+segments last that consist of common shingles, so that shared boilerplate brings few
+documents together. Sets that can differ in one shingle only are instead looked up whole
+and with each shingle deleted. Documents that meet are compared by shingle counts, then
+exactly by their texts.
 """
 
 from __future__ import annotations
@@ -21,12 +22,14 @@ from pyspark.sql import functions as F
 
 from loadcast.llm.arrow import record_batch, slices
 from loadcast.llm.components import connected_components
+from loadcast.llm.sizes import broadcast_if_small
 from loadcast.llm.shingles import mix, shingle_set
 from loadcast.session import stage_table
 
 CELLS = 256
 BAND_GROWTH = 1.5
 SMALL_BUCKET = 128
+SEGMENTS_PER_KEY = 2
 
 
 def most_different(sizes: np.ndarray | int, percent: int) -> np.ndarray | int:
@@ -40,47 +43,51 @@ def band_start(band: int) -> int:
     return 1 if band == 0 else max(band_start(band - 1) + 1, math.ceil(band_start(band - 1) * BAND_GROWTH))
 
 
-@cache
-def segments(band: int, percent: int, documents: int) -> tuple[int, int]:
-    """The number of segments for a band, and how many of them tolerate one deletion.
+def index_keys(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+    """The keys under which a set is looked up, in its own band and in the next if a larger partner can lie there.
 
-    The cheapest allocation, counting index entries and chance meetings. The latter grow
-    with the number of documents and shrink with the length of a segment.
+    ``common`` holds frequent shingles, sorted. It decides only how well the keys tell sets apart.
     """
-    size, need = band_start(band), int(most_different(2 * (band_start(band + 1) - 1), percent)) + 1
-
-    def cost(tolerant: int) -> float:
-        count = need - tolerant
-        length = size / count
-        chance = lambda shingles: documents * 0.002 * 0.1 ** max(shingles, 0)
-        return (count - tolerant) * (1 + chance(length)) + tolerant * (1 + length) * (1 + chance(length - 1))
-
-    options = sorted({round(need / 2 * share / 8) for share in range(9)} & set(range(need // 2 + 1)))
-    best = min(options, key=cost)
-    return need - best, best
-
-
-def index_keys(shingles: np.ndarray, percent: int, documents: int) -> np.ndarray:
-    """The keys under which a set is looked up, in its own band and in the next if a larger partner can lie there."""
     keys, band = [], 0
     while band_start(band + 1) <= len(shingles):
         band += 1
+    place = np.minimum(np.searchsorted(common, shingles), max(len(common) - 1, 0))
+    rare = common[place] != shingles if len(common) else np.ones(len(shingles), bool)
     for own in (band, band + 1):
         if own > band and 100 * len(shingles) < percent * band_start(own):
             break
-        count, tolerant = segments(own, percent, documents)
-        segment, value = (shingles >> np.uint64(8)) % np.uint64(count), mix(shingles + np.uint64(own))
+        need = int(most_different(2 * (band_start(own + 1) - 1), percent)) + 1
+        value = mix(shingles + np.uint64(own))
+        if need <= 2:
+            whole = value.sum(dtype="u8")
+            keys.append(np.append(whole - value, whole) if need == 2 else np.array([whole]))
+            continue
+        count = SEGMENTS_PER_KEY * need
+        segment = ((shingles >> np.uint64(8)) % np.uint64(count)).astype("i8")
         order = np.argsort(segment, kind="stable")
-        segment, value = segment[order], value[order]
+        filled, start = np.unique(segment[order], return_index=True)
         total = np.zeros(count, "u8")
-        np.add.at(total, segment, value)
-        label = mix(np.arange(count, dtype="u8") + np.uint64(own << 32))
-        keys.append(mix(total) ^ label)
-        loose = segment < tolerant
-        keys.append(mix(total[segment[loose]] - value[loose]) ^ label[segment[loose]])
+        total[filled] = np.add.reduceat(value[order], start)
+        key = mix(mix(total) + np.arange(count, dtype="u8") + np.uint64(own << 32))
+        telling = np.bincount(segment[rare], minlength=count) > 0
+        keys.append(key[np.lexsort((key, ~telling))[:need]])
     return np.unique(np.concatenate(keys)).view("i8")
 
 
+def common_shingles(docs: DataFrame, width: int, rows: int = 20_000, limit: int = 200_000) -> np.ndarray:
+    """The most frequent shingles of at most ``rows`` documents, chosen by a hash of the id; each in four or more."""
+    schema = pa.schema([("shingle", pa.int64())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (texts,) in slices(batches):
+            yield record_batch(schema, [np.concatenate([shingle_set(t, width) for t in texts]).view("i8")])
+
+    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    counts = (docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("text").mapInArrow(run, "shingle long")
+              .groupBy("shingle").count().filter("count > 3").orderBy(F.desc("count"), "shingle").limit(limit))
+    return np.sort(counts.select("shingle").toPandas().shingle.to_numpy("i8").view("u8"))
+
+
 def cell_counts(shingles: np.ndarray) -> bytes:
     """Shingles per cell of the universe, at most 255: their differences never exceed those of the sets."""
     return np.minimum(np.bincount((shingles & np.uint64(CELLS - 1)).astype("i8"), minlength=CELLS), 255).astype("u1").tobytes()
@@ -204,7 +211,7 @@ def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     once (with the greatest text), other columns are ignored.
     """
     docs = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    documents = docs.count()
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, width))
     schema = pa.schema([("doc_id", pa.int64()), ("size", pa.int64()), ("sum", pa.int64()), ("sum2", pa.int64()),
                         ("cells", pa.binary()), ("keys", pa.list_(pa.int64()))])
 
@@ -214,15 +221,17 @@ def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
             sums = [(s.sum(dtype="u8"), mix(s + np.uint64(1)).sum(dtype="u8")) for s in sets]
             yield record_batch(schema, [doc_ids, [len(s) for s in sets], *np.array(sums, "u8").view("i8").T.copy(),
                                         [cell_counts(s) for s in sets],
-                                        [index_keys(s, percent, documents) if len(s) else [] for s in sets]])
+                                        [index_keys(s, common.value, percent) if len(s) else [] for s in sets]])
 
     described = stage_table(docs.mapInArrow(describe, "doc_id long, size long, sum long, sum2 long, cells binary, keys array<long>"), "shingle-sets")
     sets = described.drop("cells", "keys").groupBy("doc_id").agg(F.max(F.struct("size", "sum", "sum2")).alias("s")).select("doc_id", "s.*")
     classes = sets.filter("size > 0").groupBy("size", "sum", "sum2").agg(F.min("doc_id").alias("first"))
-    firsts = described.join(classes.select(F.col("first").alias("doc_id"), "size", "sum", "sum2"), ["doc_id", "size", "sum", "sum2"], "left_semi")
+    copies = stage_table(sets.join(classes, ["size", "sum", "sum2"]).filter("doc_id <> first").select("doc_id"), "copies")
+    firsts = described.filter("size > 0").join(broadcast_if_small(copies), "doc_id", "left_anti")
     shared = (firsts.select("doc_id", F.explode("keys").alias("key"))
               .withColumn("mates", F.count("*").over(Window.partitionBy("key"))).filter("mates > 1").drop("mates"))
-    buckets = stage_table(shared.join(firsts.select("doc_id", "size", "cells"), "doc_id"), "buckets")
+    keys = stage_table(shared, "buckets")
+    buckets = keys.join(described.select("doc_id", "size", "cells").dropDuplicates(["doc_id"]), "doc_id")
 
     first_links = stage_table(_similar(_candidates(buckets.withColumn("group", F.col("doc_id")), percent, False), docs, width, percent), "links")
     groups = connected_components(first_links).withColumnRenamed("id", "doc_id").withColumnRenamed("component", "group")
