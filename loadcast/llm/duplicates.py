@@ -180,6 +180,24 @@ def _candidates(buckets: DataFrame, percent: int, across: bool) -> DataFrame:
     return ordered.mapInArrow(run, "a long, b long").distinct()
 
 
+def _plausible(pairs: DataFrame, cells: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose shingle counts do not rule them out."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, other = (np.frombuffer(b"".join(batch[c].to_pylist()), "u1").reshape(-1, CELLS).astype("i2") for c in ("one", "other"))
+            near = np.abs(one - other).sum(axis=1) <= most_different(batch["sizes"].to_numpy(), percent)
+            yield batch.select(["a", "b"]).filter(pa.array(near))
+
+    first = cells.select(F.col("doc_id").alias("a"), F.col("size").alias("own"), F.col("cells").alias("one"))
+    second = cells.select(F.col("doc_id").alias("b"), "size", F.col("cells").alias("other"))
+    return (pairs.join(first, "a").join(second, "b").select("a", "b", (F.col("own") + F.col("size")).alias("sizes"), "one", "other")
+            .mapInArrow(run, "a long, b long"))
+
+
+def _groups(links: DataFrame) -> DataFrame:
+    return connected_components(links).withColumnRenamed("id", "doc_id").withColumnRenamed("component", "group")
+
+
 def _similar(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose sets, made anew from the texts, reach the similarity."""
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
@@ -228,18 +246,26 @@ def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     classes = sets.filter("size > 0").groupBy("size", "sum", "sum2").agg(F.min("doc_id").alias("first"))
     copies = stage_table(sets.join(classes, ["size", "sum", "sum2"]).filter("doc_id <> first").select("doc_id"), "copies")
     firsts = described.filter("size > 0").join(broadcast_if_small(copies), "doc_id", "left_anti")
-    shared = (firsts.select("doc_id", F.explode("keys").alias("key"))
-              .withColumn("mates", F.count("*").over(Window.partitionBy("key"))).filter("mates > 1").drop("mates"))
-    keys = stage_table(shared, "buckets")
-    buckets = keys.join(described.select("doc_id", "size", "cells").dropDuplicates(["doc_id"]), "doc_id")
-
-    first_links = stage_table(_similar(_candidates(buckets.withColumn("group", F.col("doc_id")), percent, False), docs, width, percent), "links")
-    groups = connected_components(first_links).withColumnRenamed("id", "doc_id").withColumnRenamed("component", "group")
-    grouped = buckets.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
-    more_links = stage_table(_similar(_candidates(grouped, percent, True), docs, width, percent), "links")
-    if not more_links.isEmpty():
-        groups = (connected_components(first_links.union(more_links))
-                  .withColumnRenamed("id", "doc_id").withColumnRenamed("component", "group"))
+    same_key = Window.partitionBy("key")
+    keys = stage_table(firsts.select("doc_id", F.explode("keys").alias("key"))
+                       .withColumn("mates", F.count("*").over(same_key)).withColumn("lowest", F.min("doc_id").over(same_key))
+                       .filter("mates > 1").drop("mates"), "shared-keys")
+    cells = described.select("doc_id", "size", "cells").dropDuplicates(["doc_id"])
+
+    def undecided(groups: DataFrame) -> DataFrame:
+        """The rows of keys that documents of several groups share."""
+        labelled = keys.drop("lowest").join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
+        several = labelled.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
+        return labelled.join(several.select("key"), "key", "left_semi").join(cells, "doc_id")
+
+    nearest = keys.filter("lowest < doc_id").select(F.col("lowest").alias("a"), F.col("doc_id").alias("b")).distinct()
+    links = stage_table(_similar(_plausible(nearest, cells, percent), docs, width, percent), "links")
+    groups = _groups(links)
+    for across in (False, True):
+        more = stage_table(_similar(_candidates(undecided(groups), percent, across), docs, width, percent), "links")
+        if not more.isEmpty():
+            links = links.union(more)
+            groups = _groups(links)
     named = classes.join(groups.withColumnRenamed("doc_id", "first"), "first", "left").select(
         "size", "sum", "sum2", F.coalesce("group", "first").alias("component_id"))
     return (sets.join(named, ["size", "sum", "sum2"], "left")
