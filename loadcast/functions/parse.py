@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted text forms.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"      # yyyy-M-d
-SIGNED_INT_TEXT = r"^[+-]?[0-9]+$"
-DIGITS_TEXT = r"^[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"           # sign, digits, optional fraction
-UTC_MINUTE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}Z$"
-UTC_SECOND_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+# Accepted text forms; \z also refuses a line end after the last character.
+DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"      # yyyy-M-d
+SIGNED_INT_TEXT = r"^[+-]?[0-9]+\z"
+DIGITS_TEXT = r"^[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"           # sign, digits, optional fraction
+UTC_MINUTE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}Z\z"
+UTC_SECOND_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -43,7 +43,7 @@ def strict_date(c: str | Column) -> Column:
 
 def _padded(pattern: str) -> str:
     """The pattern with optional surrounding white space."""
-    return r"^\s*" + pattern[1:-1] + r"\s*$"
+    return r"^\s*" + pattern[1:-2] + r"\s*\z"
 
 
 def strict_int(c: str | Column, trim: bool = True, signed: bool = True) -> Column:

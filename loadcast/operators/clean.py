@@ -35,7 +35,7 @@ def day_bucket(time_col: str = "timestamp", name: str = SERIES_DAY) -> list[tupl
 
 def settlement_time(date: Column, period: Column) -> Column:
     """date + (period - 1) x 30 minutes, as naive wall-clock time."""
-    return F.timestamp_add("MINUTE", (period - 1) * 30, date.cast("timestamp_ntz"))
+    return F.timestamp_add("MINUTE", (period.cast("bigint") - 1) * 30, date.cast("timestamp_ntz"))
 
 
 def clean_demand(df: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def settlement_timestamp(clean: DataFrame, tz: str = "Europe/London") -> DataFra
     d = F.col("settlement_date")
     midnight = F.make_timestamp(F.year(d), F.month(d), F.dayofmonth(d),
                                 F.lit(0), F.lit(0), F.lit(0), F.lit(tz))
-    start = F.timestamp_add("MINUTE", (F.col("SETTLEMENT_PERIOD") - 1) * 30, midnight)
+    start = F.timestamp_add("MINUTE", (F.col("SETTLEMENT_PERIOD").cast("bigint") - 1) * 30, midnight)
     return clean.withColumn("utc_start", F.when(d.isNotNull(), start))
 
 
@@ -182,7 +182,7 @@ def synthesize_time(df: DataFrame, order_by: Sequence[str], start: str = "2024-0
     """Consecutive hourly timestamps from ``start`` for a table without a time column."""
     order = [F.col(c).asc() for c in order_by]
     levels = [(f"_s{i}", F.col(c), F.col(f"_s{i}").asc()) for i, c in enumerate(order_by[:1])]
-    numbered = number_rows(df, (), order, levels)
+    numbered = number_rows(df, (), order, levels, null_safe=True)
     base = F.to_timestamp_ntz(F.lit(f"{start} 00:00:00"))
     return numbered.withColumn(out, F.timestamp_add("HOUR", F.col(ROW_NUMBER) - 1, base)).drop(ROW_NUMBER)
 

@@ -232,6 +232,11 @@ def training_matrix(table: DataFrame, label: str = "target", exclude: Sequence[s
     return rows, features
 
 
+def fill_features(df: DataFrame, medians: dict[str, float]) -> DataFrame:
+    """Missing feature values replaced by training medians, so that a short series cannot stop a fit."""
+    return df.withColumns({f: F.coalesce(F.col(f).cast("double"), F.lit(m)) for f, m in medians.items() if m is not None})
+
+
 def training_medians(train: DataFrame, features: Sequence[str]) -> dict[str, float]:
     """Exact median of each feature over training rows (None for all-null)."""
     med = exact_percentiles(train.withColumn("_all", F.lit(1)), ["_all"], features, {"median": 0.5})
@@ -311,8 +316,8 @@ def score(loaded: LoadedModel, df: DataFrame, run_ts: str, fill: str = "training
         medians = loaded.medians
     fills = {f: F.coalesce(F.col(f).cast("double"), F.lit(medians.get(f)).cast("double"))
              for f in loaded.features}
-    prepared = df.withColumns(fills)
-    scored = loaded.model.transform(prepared)
-    scored = scored.drop(*[c for c in scored.columns if c not in prepared.columns and c != "predicted_demand"])
+    inputs = F.struct(*[F.col(c) for c in df.columns]).alias("_inputs")
+    scored = loaded.model.transform(df.select(inputs, *[fills[f].alias(f) for f in loaded.features]))
+    scored = scored.select("_inputs.*", "predicted_demand")
     return scored.withColumn("prediction_timestamp", F.to_timestamp_ntz(F.lit(run_ts), F.lit("yyyyMMdd_HHmmss")))
 

@@ -19,9 +19,6 @@ from loadcast.operators.numbering import (DEFAULT_BLOCK_ROWS, ROW_NUMBER, block_
                                           number_rows, originals, with_lookback_blocks)
 
 RATIO_EPSILON = 1e-6
-# Trailing means longer than this use running sums (O(1) per row) instead of a
-# sliding frame, which Spark re-aggregates row by row (O(frame) per row).
-SLIDING_LIMIT = 48
 
 
 def series_window_features(series: DataFrame, value: str = "ND", *,
@@ -49,7 +46,7 @@ def series_window_features(series: DataFrame, value: str = "ND", *,
       the k - 1 before it; ``<prefix>_std_<k>h`` their sample deviation.
     * ``<prefix>_rate_1h``: value minus the previous row's value.
     * ``ratio_name``: value / (trailing mean + 1e-6); with ``include_current``
-      false the mean is over the ``ratio_window`` rows before the current one.
+      false the previous value is divided by the mean of the ``ratio_window`` rows before the current one.
       ``means_current`` false does the same for the trailing means.
     * ``extra_lags`` / ``extra_rates``: ``<c>_lag_<k>h`` and ``<c>_rate_1h`` of
       other columns, computed in the same pass.
@@ -73,14 +70,7 @@ def series_window_features(series: DataFrame, value: str = "ND", *,
     cols: dict[str, Column] = {}
     for k in lags:
         cols[f"{prefix}_lag_{k}h"] = F.lag(v, k * rph).over(w)
-    running = w.rowsBetween(Window.unboundedPreceding, 0)
-    long_means = [k for k in means if k * rph > SLIDING_LIMIT]
-    if long_means:
-        cols["_rsum"] = F.sum(v).over(running)
-        cols["_rcnt"] = F.count(v).over(running)
     for k in means:
-        if k in long_means:
-            continue
         frame = w.rowsBetween(-(k * rph - 1), 0) if means_current else w.rowsBetween(-k * rph, -1)
         cols[f"{prefix}_ma_{k}h"] = F.avg(v).over(frame)
     for k in stds:
@@ -90,35 +80,16 @@ def series_window_features(series: DataFrame, value: str = "ND", *,
     if ratio:
         n = ratio_window * rph
         frame = w.rowsBetween(-(n - 1), 0) if include_current else w.rowsBetween(-n, -1)
-        cols[ratio_name] = F.try_divide(v, F.avg(v).over(frame) + F.lit(RATIO_EPSILON))
+        cols[ratio_name] = F.try_divide(v if include_current else F.lag(v, rph).over(w), F.avg(v).over(frame) + F.lit(RATIO_EPSILON))
     for c, ks in extra_lags.items():
         for k in ks:
             cols[f"{c}_lag_{k}h"] = F.lag(F.col(c), k * rph).over(w)
     for c in extra_rates:
         cols[f"{c}_rate_1h"] = F.col(c) - F.lag(F.col(c), rph).over(w)
     out = blocked.withColumns(cols)
-    if long_means:
-        out = out.withColumns({f"{prefix}_ma_{k}h": _running_mean(w, k * rph, means_current)
-                               for k in long_means}).drop("_rsum", "_rcnt")
     return originals(out).drop(ROW_NUMBER)
 
 
-def _running_mean(w, n: int, include_current: bool) -> Column:
-    """Mean of the non-null values in the n rows ending at (or just before) the current row.
-
-    Differences of running sums and counts; a block restarts the sums, so
-    they stay within a block's rows and keep full double precision.
-    """
-    start = F.lag("_rsum", n).over(w), F.lag("_rcnt", n).over(w)
-    s_end, c_end = (F.col("_rsum"), F.col("_rcnt")) if include_current else \
-        (F.lag("_rsum", 1).over(w), F.lag("_rcnt", 1).over(w))
-    if not include_current:
-        start = F.lag("_rsum", n + 1).over(w), F.lag("_rcnt", n + 1).over(w)
-    total = F.coalesce(s_end, F.lit(0.0)) - F.coalesce(start[0], F.lit(0.0))
-    count = F.coalesce(c_end, F.lit(0)) - F.coalesce(start[1], F.lit(0))
-    return F.when(count > 0, total / count)
-
-
 def lag_columns(df: DataFrame, columns: Sequence[str], lags: Sequence[int], *,
                 keys: Sequence[str], order: Sequence[Column],
                 buckets: Sequence[tuple[str, Column, Column]],

@@ -135,7 +135,7 @@ def build_training_features(series: DataFrame, *, calendar: DataFrame | None = N
 
     With ``include_current`` false (the default for modelling) the rolling
     means and the daily ratio use only rows before the current one, so no
-    feature contains the target it is trained to predict.
+    feature, and no product of features, gives the target it is trained to predict.
     """
     df = series.withColumns({"datetime": F.col("timestamp"), "target": F.col(value)})
     df = training_calendar(df, calendar=calendar)

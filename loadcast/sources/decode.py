@@ -35,7 +35,8 @@ CARBON_BODY = ("struct<data: array<struct<`from`: string, `to`: string, "
 
 def parses_as_object(body: str | Column) -> Column:
     """True when the text is one complete JSON object."""
-    return F.json_object_keys(as_col(body)).isNotNull()
+    alone = F.json_array_length(F.concat(F.lit("["), as_col(body), F.lit("]"))) == 1
+    return F.json_object_keys(as_col(body)).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def landed(responses: DataFrame, source: str) -> DataFrame:
@@ -46,8 +47,8 @@ def landed(responses: DataFrame, source: str) -> DataFrame:
 
 def integral_long(text: Column) -> Column:
     """The integer a number's text spells (``12`` or ``12.0``), else null."""
-    whole = F.regexp_extract(text, r"^([+-]?[0-9]+)(\.0*)?$", 1)
-    return F.when(text.rlike(r"^[+-]?[0-9]+(\.0*)?$"), whole.try_cast("bigint"))
+    whole = F.regexp_extract(text, r"^([+-]?[0-9]+)(\.0*)?\z", 1)
+    return F.when(text.rlike(r"^[+-]?[0-9]+(\.0*)?\z"), whole.try_cast("bigint"))
 
 
 def decode_demand_pages(responses: DataFrame, source: str = "neso_demand") -> DataFrame:

@@ -34,11 +34,11 @@ def _read_csv(spark: SparkSession, path: str, schema: T.StructType, skip: bool,
 
     Each file's header can order columns differently, so every line is read
     as text fields, the header line of each file is recognised by holding
-    only column names, and data lines pick their fields by the header's
+    mostly column names, and data lines pick their fields by the header's
     positions (a small per-file table, joined back).
     """
     names = [f.name for f in schema.fields]
-    width = max_fields or len(names) + 8
+    width = max_fields or len(names) + 64
     raw_schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
     raw = (spark.read.schema(raw_schema).options(**CSV_OPTIONS)
            .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
@@ -47,7 +47,7 @@ def _read_csv(spark: SparkSession, path: str, schema: T.StructType, skip: bool,
     fields = F.array(*[F.col(f"_c{i}") for i in range(width)])
     known = F.array(*[F.lit(n) for n in names])
     present = F.filter(fields, lambda x: x.isNotNull())
-    is_header = (F.size(present) > 0) & F.forall(present, lambda x: F.array_contains(known, x))
+    is_header = F.size(F.array_intersect(present, known)) * 2 > F.size(F.array_distinct(present))
     lines = raw.withColumn("_fields", fields).withColumn("_is_header", is_header)
     headers = (lines.filter("_is_header").groupBy("_file").agg(F.first("_fields").alias("_header")))
     data = lines.filter(~F.col("_is_header")).join(headers, "_file", "inner")
