@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -23,10 +24,12 @@ from pyspark.sql import functions as F
 from loadcast.operators.clean import SERIES_KEYS, day_bucket, series_order
 from loadcast.operators.numbering import ROW_COUNT, ROW_NUMBER, number_rows
 from loadcast.operators.report import regression_metrics
-from loadcast.operators.stats import exact_percentiles
+from loadcast.operators.stats import approx_percentiles
 
 LAG_FEATURES = ("demand_lag_1h", "demand_lag_24h", "demand_lag_168h")
 MODEL_ORDER = ("random_forest", "gradient_boosting", "linear_regression")
+# A small design is spread over all cores; a larger one is cut by size.
+VALUES_PER_PARTITION = 5_000_000
 NUMERIC = ("double", "float", "int", "bigint", "smallint", "tinyint")
 # Never features: identifiers, time, the label and the raw demand columns.
 EXCLUDED = ("record_id", "response_id", "datetime", "timestamp", "target", "ND", "TSD",
@@ -185,24 +188,28 @@ def model_leaderboard(design: DataFrame, features: Sequence[str], label: str,
 
     ``design`` needs ``split`` and ``fold`` columns. Returns the leaderboard
     (one row per model; ``is_best`` marks the lowest holdout MAE, ties in
-    ``models`` order) and the fitted models.
+    ``models`` order) and the fitted models. The models are fitted side by side, as the
+    many short jobs of a boosted model leave most of a cluster idle.
     """
     params = params or {}
     spark = design.sparkSession
     cols = list(dict.fromkeys([*features, label, "split", "fold"]))
-    slots = spark.sparkContext.defaultParallelism
-    data = design.select(*cols).repartition(slots).persist(StorageLevel.MEMORY_AND_DISK)
+    parts = max(spark.sparkContext.defaultParallelism, design.count() * len(cols) // VALUES_PER_PARTITION)
+    data = design.select(*cols).repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = data.filter(F.col("split") == "train")
         test = data.filter(F.col("split") == "test")
-        fitted: list[FittedModel] = []
-        for name in models:
+
+        def fit(name: str) -> FittedModel:
             p = params.get(name, {})
             model = model_pipeline(name, features, label, **p).fit(train)
             metrics = holdout_metrics(model, test, label)
             metrics["cv_mae"], metrics["cv_std"] = cross_validate(train, name, features, label, folds=folds, **p) \
                 if folds else (float("nan"), float("nan"))
-            fitted.append(FittedModel(name, model, list(features), metrics))
+            return FittedModel(name, model, list(features), metrics)
+
+        with ThreadPool(len(models)) as pool:
+            fitted = pool.map(inheritable_thread_target(fit), models)
     finally:
         data.unpersist()
     best = min(range(len(fitted)), key=lambda i: (fitted[i].metrics["mae"], i))
@@ -238,9 +245,8 @@ def fill_features(df: DataFrame, medians: dict[str, float]) -> DataFrame:
 
 
 def training_medians(train: DataFrame, features: Sequence[str]) -> dict[str, float]:
-    """Exact median of each feature over training rows (None for all-null)."""
-    med = exact_percentiles(train.withColumn("_all", F.lit(1)), ["_all"], features, {"median": 0.5})
-    got = {r["_col"]: r["median"] for r in med.collect()}
+    """Median of each feature over training rows (None for all-null), from sketches of fixed size."""
+    got = {r["_col"]: r["median"] for r in approx_percentiles(train, [], features, {"median": 0.5}).collect()}
     return {f: got.get(f) for f in features}
 
 
@@ -309,8 +315,7 @@ def score(loaded: LoadedModel, df: DataFrame, run_ts: str, fill: str = "training
     if missing:
         raise ValueError(f"missing feature columns: {missing}")
     if fill == "batch":
-        meds = exact_percentiles(df.withColumn("_all", F.lit(1)), ["_all"], loaded.features, {"median": 0.5})
-        batch = {r["_col"]: r["median"] for r in meds.collect()}
+        batch = training_medians(df, loaded.features)
         medians = {**loaded.medians, **{k: v for k, v in batch.items() if v is not None}}
     else:
         medians = loaded.medians

@@ -61,12 +61,14 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], columns: Sequence[str]
 
 def approx_percentiles(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
                        quantiles: dict[str, float], accuracy: int = APPROX_ACCURACY) -> DataFrame:
-    """As ``exact_percentiles`` with ``percentile_approx`` (a value of the data)."""
-    keys = list(keys)
-    group = keys + ["_col"]
-    long = _long(df, keys, columns)
-    aggs = [F.percentile_approx("_v", float(q), accuracy).alias(name) for name, q in quantiles.items()]
-    return long.groupBy(*group).agg(*aggs)
+    """As ``exact_percentiles`` with ``percentile_approx`` (a value of the data), in one aggregate over the rows."""
+    wanted = [float(q) for q in quantiles.values()]
+    sketches = df.groupBy(*keys).agg(*[F.percentile_approx(F.col(c).cast("double"), wanted, accuracy).alias(f"_q{k}")
+                                       for k, c in enumerate(columns)])
+    found = F.explode(F.array(*[F.struct(F.lit(c).alias("_col"), F.col(f"_q{k}").alias("_q"))
+                                for k, c in enumerate(columns)]))
+    return (sketches.select(*keys, found.alias("_kv")).filter("_kv._q IS NOT NULL")
+            .select(*keys, "_kv._col", *[F.col("_kv._q")[k].alias(name) for k, name in enumerate(quantiles)]))
 
 
 def _wide(per_col: DataFrame, keys: Sequence[str], columns: Sequence[str], stat: str) -> DataFrame:

@@ -252,7 +252,7 @@ def ingest_feeds(spark, tables):
 
 def write_raw_partitions(spark, tables):
     root = fresh_path(spark, "raw")
-    io.write_raw(_clean(spark, tables), root, "neso_energy_data", cluster_by=("series_id",))
+    io.write_raw(_clean(spark, tables), root, "neso_energy_data")
     return io.read_raw(spark, root, "neso_energy_data", CLEAN_DEMAND)
 
 

@@ -31,6 +31,8 @@ WEATHER_BODY = ("struct<coord: struct<lat: string, lon: string>, "
                 "weather: array<struct<description: string>>, visibility: string>")
 CARBON_BODY = ("struct<data: array<struct<`from`: string, `to`: string, "
                "intensity: struct<forecast: string, actual: string, index: string>>>>")
+# A number, after any signs and quoted texts that follow the number before it.
+NUMBER_OUTSIDE_TEXT = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def parses_as_object(body: str | Column) -> Column:
@@ -39,6 +41,11 @@ def parses_as_object(body: str | Column) -> Column:
     return F.json_object_keys(as_col(body)).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
+def numbers_as_text(body: str | Column) -> Column:
+    """JSON text with its numbers in quotes, so that they are read digit by digit as the feed wrote them."""
+    return F.regexp_replace(as_col(body), NUMBER_OUTSIDE_TEXT, '$1"$2"')
+
+
 def landed(responses: DataFrame, source: str) -> DataFrame:
     """Status-200 responses of one source whose body is a complete JSON object."""
     return responses.filter((F.col("source") == source) & (F.col("http_status") == 200)
@@ -54,7 +61,7 @@ def integral_long(text: Column) -> Column:
 def decode_demand_pages(responses: DataFrame, source: str = "neso_demand") -> DataFrame:
     """One row per element of ``result.records``, field values kept as text."""
     pages = landed(responses, source).select(
-        "response_id", "fetched_at", F.from_json("body", DEMAND_BODY).alias("_j"))
+        "response_id", "fetched_at", F.from_json(numbers_as_text("body"), DEMAND_BODY).alias("_j"))
     recs = pages.select("response_id", "fetched_at", F.explode("_j.result.records").alias("_r"))
     return recs.select("response_id", "fetched_at", integral_long(F.col("_r._id")).alias("record_id"),
                        *[F.col(f"_r.{f}").alias(f) for f in DEMAND_FIELDS])
@@ -62,7 +69,7 @@ def decode_demand_pages(responses: DataFrame, source: str = "neso_demand") -> Da
 
 def decode_operational_demand(responses: DataFrame, source: str = "elexon_demand") -> DataFrame:
     """One row per element of ``data``; a body without ``data`` is skipped."""
-    bodies = landed(responses, source).select("response_id", F.from_json("body", OPERATIONAL_BODY).alias("_j"))
+    bodies = landed(responses, source).select("response_id", F.from_json(numbers_as_text("body"), OPERATIONAL_BODY).alias("_j"))
     rows = bodies.select("response_id", F.explode("_j.data").alias("_r"))
     return rows.select("response_id", *[F.col(f"_r.{f}").alias(f) for f in OPERATIONAL_FIELDS])
 

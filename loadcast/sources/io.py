@@ -136,15 +136,15 @@ def with_date_partitions(df: DataFrame, date_col: str) -> DataFrame:
 
 
 def write_raw(df: DataFrame, root: str, dataset: str, date_col: str = "settlement_date",
-              time_col: str | None = "timestamp", cluster_by: Sequence[str] = ()) -> str:
+              time_col: str | None = "timestamp") -> str:
     """Append rows under ``<root>/<dataset>/year=YYYY/month=MM/day=DD/`` by each row's own date.
 
-    Rows are clustered by date (plus ``cluster_by`` keys, which spread a
-    busy day over several tasks) and sorted by time inside each file.
+    Rows are brought together by date; Spark splits a busy day over several tasks and
+    joins quiet days by their sizes. Rows are sorted by time inside each file.
     """
     path = f"{root.rstrip('/')}/{dataset}"
     out = with_date_partitions(df, date_col)
-    out = out.repartition(F.col(date_col), *[F.col(c) for c in cluster_by])
+    out = out.hint("rebalance", F.col(date_col))
     if time_col and time_col in df.columns:
         out = out.sortWithinPartitions(F.col(time_col).asc_nulls_last())
     out.write.mode("append").partitionBy("year", "month", "day").parquet(path)

@@ -20,14 +20,14 @@ def typed_demand_records(responses: DataFrame) -> DataFrame:
 
 
 def stream_ingest(spark: SparkSession, folder: str, raw_folder: str, checkpoint: str,
-                  files: str = "*.parquet", max_files: int = 1) -> None:
+                  files: str = "*.parquet", max_bytes: int = 64 << 30) -> None:
     """Append typed demand records of newly landed responses, partitioned by settlement_date.
 
     The checkpoint records which response files were read, and the file
     sink's commit log which batches were written, so a restart neither
     loses a response nor writes one twice.
     """
-    responses = parquet_stream(spark, folder, FEED_RESPONSES, files, max_files)
+    responses = parquet_stream(spark, folder, FEED_RESPONSES, files, max_bytes)
     writer = (typed_demand_records(responses).writeStream.format("parquet").outputMode("append")
               .partitionBy("settlement_date").option("checkpointLocation", checkpoint)
               .option("path", raw_folder))

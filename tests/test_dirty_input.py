@@ -4,6 +4,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from loadcast.sources.schemas import FEED_RESPONSES
+from loadcast.sources.decode import decode_demand_pages
+from loadcast.operators.stats import approx_percentiles
+from loadcast.sources.io import write_raw
 from loadcast.functions.parse import strict_date, strict_int
 from loadcast.operators.clean import clean_demand
 from loadcast.operators.models import fill_features
@@ -66,3 +70,25 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, tmp_path):
     query = stream.writeStream.format("memory").queryName("folder_rows").trigger(availableNow=True).start()
     query.awaitTermination(60)
     assert spark.table("folder_rows").count() == 10
+
+
+def test_decoded_numbers_keep_their_text(spark):
+    """The response is made up for this test; its text fields hold digits, quotes and colons."""
+    body = r'{"result": {"records": [{"_id": 7, "ND": 24000.50, "TSD": 123456789.10, "SETTLEMENT_DATE": "a \": 3, 4"}]}}'
+    landed = spark.createDataFrame([(1, "neso_demand", None, None, 200, body)], FEED_RESPONSES)
+    row = decode_demand_pages(landed).first()
+    assert (row.record_id, row.ND, row.TSD, row.SETTLEMENT_DATE) == (7, "24000.50", "123456789.10", 'a ": 3, 4')
+
+
+def test_approximate_percentiles_leave_out_columns_without_values(spark):
+    rows = spark.createDataFrame([("x", 1.0, None), ("x", 2.0, None), ("x", 9.0, None), ("y", None, 4.0)], "k string, a double, b double")
+    found = approx_percentiles(rows, ["k"], ["a", "b"], {"low": 0.0, "median": 0.5}).collect()
+    assert sorted(map(tuple, found)) == [("x", "a", 1.0, 2.0), ("y", "b", 4.0, 4.0)]
+
+
+def test_raw_rows_come_back_by_day(spark, tmp_path):
+    rows = spark.range(40).selectExpr("id", "date_add(DATE'2024-03-01', CAST(id % 3 AS INT)) AS settlement_date")
+    write_raw(rows, str(tmp_path), "feed", time_col=None)
+    back = spark.read.parquet(str(tmp_path / "feed"))
+    assert back.count() == 40 and back.filter("day <> day(settlement_date)").isEmpty()
+    assert len(list((tmp_path / "feed").rglob("*.parquet"))) == 3
