@@ -2,7 +2,8 @@
 
 Two sets that are similar enough differ in at most ``d`` shingles. If the shingle
 universe is cut into ``m`` segments, the two agree on at least ``m - d`` of them, so of any
-``d + 1`` segments that both choose by one common order, one is the same. The order puts
+``d + 1`` segments that both choose by one common order, one is the same. ``m`` is fixed for a
+band of sizes, ``d`` follows from each set's own size and its largest partner's. The order puts
 segments last that consist of common shingles, so that shared boilerplate brings few
 documents together. Sets that can differ in one shingle only are instead looked up whole
 and with each shingle deleted. Documents that meet are compared by shingle counts, then
@@ -27,7 +28,7 @@ from loadcast.llm.shingles import mix, shingle_set
 from loadcast.session import stage_table
 
 CELLS = 256
-BAND_GROWTH = 1.5
+BAND_GROWTH = 2.0
 SMALL_BUCKET = 128
 SEGMENTS_PER_KEY = 2
 
@@ -53,16 +54,19 @@ def index_keys(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.nda
         band += 1
     place = np.minimum(np.searchsorted(common, shingles), max(len(common) - 1, 0))
     rare = common[place] != shingles if len(common) else np.ones(len(shingles), bool)
+    largest = 100 * len(shingles) // percent
     for own in (band, band + 1):
-        if own > band and 100 * len(shingles) < percent * band_start(own):
+        end = band_start(own + 1) - 1
+        if largest < band_start(own):
             break
-        need = int(most_different(2 * (band_start(own + 1) - 1), percent)) + 1
+        most = int(most_different(2 * end, percent)) + 1
         value = mix(shingles + np.uint64(own))
-        if need <= 2:
+        if most <= 2:
             whole = value.sum(dtype="u8")
-            keys.append(np.append(whole - value, whole) if need == 2 else np.array([whole]))
+            keys.append(np.append(whole - value, whole) if most == 2 else np.array([whole]))
             continue
-        count = SEGMENTS_PER_KEY * need
+        need = int(most_different(len(shingles) + min(largest, end), percent)) + 1
+        count = SEGMENTS_PER_KEY * most
         segment = ((shingles >> np.uint64(8)) % np.uint64(count)).astype("i8")
         order = np.argsort(segment, kind="stable")
         filled, start = np.unique(segment[order], return_index=True)
@@ -199,7 +203,7 @@ def _groups(links: DataFrame) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs whose sets, made anew from the texts, reach the similarity."""
+    """The pairs whose sets, made anew from the texts, reach the similarity. Only texts in a pair are shuffled."""
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,9 +218,11 @@ def _similar(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
                     keep.append(k)
             yield record_batch(schema, [[a[k] for k in keep], [b[k] for k in keep]])
 
-    one = docs.select(F.col("doc_id").alias("a"), F.col("text").alias("first"))
-    other = docs.select(F.col("doc_id").alias("b"), F.col("text").alias("second"))
-    return pairs.join(other, "b").join(one, "a").select("a", "b", "first", "second").mapInArrow(run, "a long, b long")
+    pairs = stage_table(pairs, "pairs")
+    one = (docs.select(F.col("doc_id").alias("a"), F.col("text").alias("first"))
+           .join(broadcast_if_small(pairs.select("a").distinct()), "a", "left_semi"))
+    other = docs.select(F.col("doc_id").alias("b"), F.col("text").alias("second")).join(broadcast_if_small(pairs), "b")
+    return other.join(one, "a").select("a", "b", "first", "second").mapInArrow(run, "a long, b long")
 
 
 def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
