@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -55,9 +56,12 @@ def matches(folded: str, automaton) -> list[tuple[int, float]]:
     if not len(automaton):
         return []
     found = [(end - length + 1, end, weight) for end, (length, weight) in automaton.iter(folded)]
-    excused = [(start, end) for start, end, weight in found if weight is None]
-    return [(start, weight) for start, end, weight in found
-            if weight is not None and not any(a <= start and end <= b for a, b in excused)]
+    starts, reach = [], []
+    for start, end in sorted((start, end) for start, end, weight in found if weight is None):
+        starts.append(start)
+        reach.append(max(end, reach[-1]) if reach else end)
+    return [(start, weight) for start, end, weight in found if weight is not None
+            and not ((k := bisect_right(starts, start)) and end <= reach[k - 1])]
 
 
 def density(folded: str, automaton) -> float:

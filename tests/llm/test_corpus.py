@@ -163,3 +163,8 @@ def test_pipeline_keeps_columns_until_packing(spark, tmp_path):
         table = stage(spark, table, str(tmp_path))
         assert table.columns == ["doc_id", "text", "lang", "length", "ids"]
     assert {r.doc_id for r in table.collect()} == {0, 3}
+
+
+def test_exception_phrases_cover_only_matches_inside_them():
+    automaton = toxicity.ToxicLexicon({" bad": 1.0, " worse": 2.0}, [" not bad ", " not bad at all "]).automaton()
+    assert toxicity.matches(toxicity.fold_text("bad, not bad at all, worse"), automaton) == [(0, 1.0), (19, 2.0)]
