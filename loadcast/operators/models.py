@@ -8,16 +8,17 @@ with the forest's depth capped, as MLlib requires a finite depth.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from multiprocessing.pool import ThreadPool
+from statistics import fmean, pstdev
 
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +29,6 @@ from loadcast.operators.stats import approx_percentiles
 
 LAG_FEATURES = ("demand_lag_1h", "demand_lag_24h", "demand_lag_168h")
 MODEL_ORDER = ("random_forest", "gradient_boosting", "linear_regression")
-# A small design is spread over all cores; a larger one is cut by size.
 VALUES_PER_PARTITION = 5_000_000
 NUMERIC = ("double", "float", "int", "bigint", "smallint", "tinyint")
 # Never features: identifiers, time, the label and the raw demand columns.
@@ -155,15 +155,35 @@ def linear_coefficients(model: PipelineModel, features: Sequence[str]) -> list[t
     return [("intercept", float(intercept))] + [(f, float(c)) for f, c in zip(features, coef)]
 
 
+def spread_by_size(design: DataFrame, least: int = 1) -> DataFrame:
+    """The design in partitions of bounded size, ``least`` at least.
+
+    Every partition of a fit holds statistics of all open tree nodes, so fits that run side
+    by side want few partitions; a fit on its own wants one for each core.
+    """
+    return design.repartition(max(least, 1 + design.count() * len(design.columns) // VALUES_PER_PARTITION))
+
+
+def side_by_side(run: Callable, items: Sequence, parallelism: int) -> list:
+    """``run`` over the items in threads of this session: many short jobs of one fit leave most cores idle."""
+    with ThreadPool(max(1, min(parallelism, len(items)))) as pool:
+        return pool.map(inheritable_thread_target(run), items, chunksize=1)
+
+
+def fold_error(train: DataFrame, name: str, features: Sequence[str], label: str, fold: int,
+               fold_col: str = "fold", **params) -> float:
+    """MAE on one fold of a model fitted on the others."""
+    model = model_pipeline(name, features, label, **params).fit(train.filter(F.col(fold_col) != fold))
+    evaluator = RegressionEvaluator(labelCol=label, predictionCol="predicted_demand", metricName="mae")
+    return evaluator.evaluate(model.transform(train.filter(F.col(fold_col) == fold)))
+
+
 def cross_validate(train: DataFrame, name: str, features: Sequence[str], label: str,
-                   fold_col: str = "fold", folds: int = 5, parallelism: int = 5, **params) -> tuple[float, float]:
+                   fold_col: str = "fold", folds: int = 5, parallelism: int = 8, **params) -> tuple[float, float]:
     """Mean and population deviation of the fold MAEs (folds given by ``fold_col``)."""
-    pipe = model_pipeline(name, features, label, **params)
-    evaluator = RegressionEvaluator(labelCol=label, predictionCol="predicted_demand", metricName="mae")
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=ParamGridBuilder().build(), evaluator=evaluator,
-                        numFolds=folds, foldCol=fold_col, parallelism=parallelism, collectSubModels=False)
-    fitted = cv.fit(train)
-    return float(fitted.avgMetrics[0]), float(fitted.stdMetrics[0])
+    errors = side_by_side(lambda fold: fold_error(train, name, features, label, fold, fold_col, **params),
+                          range(folds), parallelism)
+    return fmean(errors), pstdev(errors)
 
 
 @dataclass
@@ -183,35 +203,37 @@ def holdout_metrics(model: PipelineModel, test: DataFrame, label: str) -> dict[s
 
 def model_leaderboard(design: DataFrame, features: Sequence[str], label: str,
                       models: Sequence[str] = MODEL_ORDER, folds: int = 5,
-                      params: dict[str, dict] | None = None) -> tuple[DataFrame, list[FittedModel]]:
+                      params: dict[str, dict] | None = None, parallelism: int = 8) -> tuple[DataFrame, list[FittedModel]]:
     """Fit each model on 'train' rows, score 'test' rows and cross-validate on 'train'.
 
     ``design`` needs ``split`` and ``fold`` columns. Returns the leaderboard
     (one row per model; ``is_best`` marks the lowest holdout MAE, ties in
-    ``models`` order) and the fitted models. The models are fitted side by side, as the
-    many short jobs of a boosted model leave most of a cluster idle.
+    ``models`` order) and the fitted models. All fits, those of the folds too, share one
+    persisted design, ``parallelism`` of them at a time.
     """
     params = params or {}
     spark = design.sparkSession
     cols = list(dict.fromkeys([*features, label, "split", "fold"]))
-    parts = max(spark.sparkContext.defaultParallelism, design.count() * len(cols) // VALUES_PER_PARTITION)
-    data = design.select(*cols).repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    data = spread_by_size(design.select(*cols)).persist(StorageLevel.MEMORY_AND_DISK)
+    train, test = (data.filter(F.col("split") == part) for part in ("train", "test"))
+
+    def fit(job: tuple[str, int | None]) -> FittedModel | float:
+        name, fold = job
+        own = params.get(name, {})
+        if fold is not None:
+            return fold_error(train, name, features, label, fold, **own)
+        model = model_pipeline(name, features, label, **own).fit(train)
+        return FittedModel(name, model, list(features), holdout_metrics(model, test, label))
+
+    jobs = [(name, fold) for name in models for fold in (None, *range(folds))]
     try:
-        train = data.filter(F.col("split") == "train")
-        test = data.filter(F.col("split") == "test")
-
-        def fit(name: str) -> FittedModel:
-            p = params.get(name, {})
-            model = model_pipeline(name, features, label, **p).fit(train)
-            metrics = holdout_metrics(model, test, label)
-            metrics["cv_mae"], metrics["cv_std"] = cross_validate(train, name, features, label, folds=folds, **p) \
-                if folds else (float("nan"), float("nan"))
-            return FittedModel(name, model, list(features), metrics)
-
-        with ThreadPool(len(models)) as pool:
-            fitted = pool.map(inheritable_thread_target(fit), models)
+        done = dict(zip(jobs, side_by_side(fit, jobs, parallelism)))
     finally:
         data.unpersist()
+    fitted = [done[name, None] for name in models]
+    for m in fitted:
+        errors = [done[m.name, fold] for fold in range(folds)]
+        m.metrics |= {"cv_mae": fmean(errors), "cv_std": pstdev(errors)} if folds else {"cv_mae": math.nan, "cv_std": math.nan}
     best = min(range(len(fitted)), key=lambda i: (fitted[i].metrics["mae"], i))
     rows = [(m.name, m.metrics["mae"], m.metrics["rmse"], m.metrics["r2"], m.metrics["cv_mae"],
              m.metrics["cv_std"], i == best) for i, m in enumerate(fitted)]

@@ -382,10 +382,10 @@ def standard_scale(spark, tables):
 
 
 def _lag_design(spark, tables):
-    """The lag design spread over every task slot and persisted for fitting."""
+    """The lag design, persisted for fitting."""
     split = _lag_split(spark, tables).drop("_rn", "_n")
     cols = ["record_id", "series_id", *md.LAG_FEATURES, "ND", "split"]
-    return split.select(*cols).repartition(spark.sparkContext.defaultParallelism).persist()
+    return md.spread_by_size(split.select(*cols), least=spark.sparkContext.defaultParallelism).persist()
 
 
 def _fit_predict(spark, tables, name: str):
@@ -413,8 +413,7 @@ def fit_linear(spark, tables):
 def cross_validate(spark, tables):
     split = _lag_split(spark, tables)
     train = md.assign_folds(split.filter(F.col("split") == "train")).drop("_rn", "_n")
-    train = (train.select("record_id", *md.LAG_FEATURES, "ND", "fold")
-             .repartition(spark.sparkContext.defaultParallelism).persist())
+    train = md.spread_by_size(train.select("record_id", *md.LAG_FEATURES, "ND", "fold")).persist()
     try:
         rows = [(name, *md.cross_validate(train, name, md.LAG_FEATURES, "ND")) for name in md.MODEL_ORDER]
     finally:

@@ -39,6 +39,14 @@ def test_forest_stays_within_labels_and_beats_the_mean(planted):
     assert stats[2] < stats[3]
 
 
+def test_each_fold_is_scored_by_a_model_of_the_others(spark):
+    # Without a signal the linear model predicts the mean of the other folds.
+    rows = [(float(i % 2), float(10 * (i // 4)), i // 4) for i in range(12)]
+    design = spark.createDataFrame(rows, "a double, y double, fold int")
+    mean, deviation = md.cross_validate(design, "linear_regression", ["a"], "y", folds=3)
+    assert mean == pytest.approx((15 + 0 + 15) / 3) and deviation == pytest.approx(50 ** 0.5)
+
+
 def test_save_load_and_latest_model(spark, planted, tmp_path):
     train = planted.filter("split = 'train'").withColumn("fold", F.pmod(F.col("record_id"), F.lit(5)).cast("int"))
     design = train.unionByName(planted.filter("split = 'test'").withColumn("fold", F.lit(-1)))
