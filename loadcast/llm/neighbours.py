@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BITS = 32
+#: Below this, comparing all rows costs little and a forest would miss near ones.
+SMALL_FOREST = 1000
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -31,7 +33,8 @@ class HashForest:
         """Rows and scores of the best ``k`` candidates of each query, and all that tie with the last.
 
         All trees start at the longest prefixes and go up together, a bit at a time, until the
-        rows under the prefixes number ``reach`` times the rows of the forest and at least ``k``.
+        different rows under the prefixes are ``reach`` of all rows of the forest and at least ``k``.
+        In a forest of up to ``SMALL_FOREST`` rows all are candidates.
         """
         wanted, rows = self.hashes(queries), len(self.vectors)
         low, high = (np.zeros((BITS + 1, *wanted.shape), "i4") for _ in range(2))
@@ -40,12 +43,15 @@ class HashForest:
             for tree, codes in enumerate(self.sorted):
                 low[cut, tree] = np.searchsorted(codes, start[tree])
                 high[cut, tree] = np.searchsorted(codes, start[tree] + np.uint64((1 << cut) - 1), side="right")
-        enough = (high - low).sum(axis=1) >= max(reach * rows, k)
+        least = rows if rows <= SMALL_FOREST else min(max(reach * rows, k), rows)
+        first = ((high - low).sum(axis=1) >= least).argmax(axis=0)
         for q, query in enumerate(queries):
-            cut = int(enough[:, q].argmax()) if enough[:, q].any() else BITS
             mask = np.zeros(rows, bool)
-            for tree, order in enumerate(self.order):
-                mask[order[low[cut, tree, q]:high[cut, tree, q]]] = True
+            for cut in range(first[q], BITS + 1):
+                for tree, order in enumerate(self.order):
+                    mask[order[low[cut, tree, q]:high[cut, tree, q]]] = True
+                if np.count_nonzero(mask) >= least:
+                    break
             at = np.flatnonzero(mask)
             rough = self.vectors[at] @ query
             if len(at) > k:
@@ -60,7 +66,7 @@ def usable(vector: Column) -> Column:
     return F.coalesce((F.size(vector) > 0) & real & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20, trees: int = 32, reach: float = 1.0,
+def nearest(vectors: DataFrame, is_query: Column, k: int = 20, trees: int = 32, reach: float = 0.7,
             block_floats: int = 1 << 20, query_rows: int = 1000) -> DataFrame:
     """The ``k`` rows of ``vec_id`` and ``embedding`` with the largest inner product to each query row but itself.
 

@@ -132,6 +132,15 @@ def test_neighbours_equal_brute_force_and_skip_unusable_vectors(spark):
         assert [r.vec_id for r in found if r.query_id == q] == expected
 
 
+@pytest.mark.parametrize("count, least", [(10, 1.0), (30, 1.0), (500, 1.0), (3000, 0.95)])
+def test_neighbours_are_found_in_tables_of_any_size(spark, count, least):
+    vectors = np.random.default_rng(count).standard_normal((count, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest(table, F.col("vec_id") % 10 == 0).collect()}
+    expected = {(q, int(i)) for q in range(0, count, 10) for i in [i for i in np.argsort(-vectors @ vectors[q]) if i != q][:20]}
+    assert len(found) == len(expected) and len(found & expected) >= least * len(expected)
+
+
 def test_url_rules(spark):
     pages = spark.createDataFrame([("HTTP://A.Example.NET/en/1?q",), ("http://b.net/x",), ("http://b.net",), (None,), ("no",)], "url string")
     rules = [urls.UrlRule("net/", "block"), urls.UrlRule("example.net/en/", "allow")]
