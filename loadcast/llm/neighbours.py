@@ -75,15 +75,15 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, trees: int = 32,
     holds more than two blocks. Of equal vectors only the ``k + 1`` smallest ids can appear
     among the results, so the others are left out first. Scores are sums in double precision;
     ties go to the smaller id. Unusable vectors and null ids take no part; a vector meets only vectors of its
-    own length. Repeated rows count once. Returns ``query_id``, ``rank``, ``vec_id`` and ``score``.
+    own length. Repeated ids count once, with the smallest vector. Returns ``query_id``, ``rank``, ``vec_id`` and ``score``.
     """
     rows = vectors.filter(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
-    rows = rows.withColumn("size", F.size("embedding"))
-    queries = rows.filter(is_query).dropDuplicates(["vec_id"])
+    once = lambda df: df.groupBy("vec_id").agg(F.min("embedding").alias("embedding")).withColumn("size", F.size("embedding"))
+    queries = once(rows.filter(is_query))
     equal = Window.partitionBy("embedding").orderBy("vec_id")
-    index = rows.withColumn("copy", F.row_number().over(equal)).filter(F.col("copy") <= k + 1).drop("copy").dropDuplicates(["vec_id"])
-    total, floats = rows.agg(F.count("*"), F.coalesce(F.sum(F.col("size").cast("long")), F.lit(0))).first()
+    index = once(rows).withColumn("copy", F.row_number().over(equal)).filter(F.col("copy") <= k + 1).drop("copy")
+    total, floats = rows.agg(F.count("*"), F.coalesce(F.sum(F.size("embedding").cast("long")), F.lit(0))).first()
     blocks, groups = max(1, -(-floats // block_floats)), max(1, -(-total // (20 * query_rows)))
 
     def spread(df: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:

@@ -141,6 +141,13 @@ def test_neighbours_are_found_in_tables_of_any_size(spark, count, least):
     assert len(found) == len(expected) and len(found & expected) >= least * len(expected)
 
 
+def test_repeated_rows_do_not_displace_equal_vectors(spark):
+    rows = [(i, [1.0, 2.0] if i < 8 else [1.0, 1.0 + i / 100]) for i in range(20)]
+    table = spark.createDataFrame(rows + rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, F.col("vec_id") == 0, k=5).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [1, 2, 3, 4, 5]
+
+
 def test_url_rules(spark):
     pages = spark.createDataFrame([("HTTP://A.Example.NET/en/1?q",), ("http://b.net/x",), ("http://b.net",), (None,), ("no",)], "url string")
     rules = [urls.UrlRule("net/", "block"), urls.UrlRule("example.net/en/", "allow")]
