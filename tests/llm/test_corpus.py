@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -120,6 +121,16 @@ def test_reworded_benchmark_question_is_found(spark):
     assert {r.doc_id: r.verbatim for r in rows.collect()} == {0: True, 1: False}
 
 
+def test_short_runs_of_a_question_are_found_at_every_place(spark):
+    verbatim, short = "which river runs through the old stone garden", "who wrote this winter music"
+    story = "Tom has 5 apples. Anna gives him 3 more. How many apples does Tom have?"
+    changed = "Ben has 7 apples. Mia gives him 4 more. How many apples does Ben have?"
+    benchmark = spark.createDataFrame([(1, verbatim), (2, short), (3, story)], "item_id long, text string")
+    texts = [" ".join(WORDS[:n]) + ". " + question for question in (verbatim, short, changed) for n in range(1, 5)]
+    rows = contamination.find_contamination(docs(spark, texts + ["nothing of these"]), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.share, r.verbatim) for r in rows} == {(n, n // 4 + 1, 1.0, n < 8) for n in range(12)}
+
+
 def test_neighbours_equal_brute_force_and_skip_unusable_vectors(spark):
     vectors = np.random.default_rng(5).standard_normal((60, 8)).round(1)
     vectors[7] = vectors[3]
