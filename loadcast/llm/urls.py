@@ -42,23 +42,26 @@ def url_tokens(url: Column) -> Column:
                                      lambda t: ~t.endswith(":")))
 
 
-def mine_rules(pages: DataFrame, min_support: float = 0.002, min_confidence: float = 0.6) -> list[frozenset[str]]:
+def mine_rules(pages: DataFrame, min_bad_pages: int = 5, min_confidence: float = 0.6) -> list[frozenset[str]]:
     """Token combinations of ``url`` that mark a bad page, from rows with a boolean ``bad``.
 
-    FP-growth runs over all labelled pages. ``min_support`` bounds the number of rules
-    whatever the number of pages. A combination is dropped if a part of it is a rule
+    FP-growth runs over all labelled pages. A rule needs ``min_bad_pages`` bad pages,
+    however many pages there are, and ``min_confidence``. A combination is dropped if a part of it is a rule
     already. No labelled pages, or no bad ones, give no rules.
     """
     baskets = pages.filter("bad IS NOT NULL").select(
         F.when(F.col("bad"), F.array_append(url_tokens(F.col("url")), F.lit(BAD))).otherwise(url_tokens(F.col("url"))).alias("items"))
-    if baskets.filter(F.array_contains("items", BAD)).isEmpty():
+    total, bad = baskets.agg(F.count("*"), F.count_if(F.array_contains("items", BAD))).first()
+    if bad < min_bad_pages:
         return []
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
+    model = FPGrowth(itemsCol="items", minSupport=(min_bad_pages - 0.5) / total, minConfidence=min_confidence).fit(baskets)
     found = model.associationRules.filter(F.array_contains("consequent", BAD)).select("antecedent").collect()
     rules: list[frozenset[str]] = []
+    index: dict[str, list[frozenset[str]]] = {}
     for rule in sorted((frozenset(r.antecedent) for r in found), key=lambda r: (len(r), sorted(r))):
-        if not any(kept <= rule for kept in rules):
+        if not any(kept <= rule for token in rule for kept in index.get(token, ())):
             rules.append(rule)
+            index.setdefault(min(rule), []).append(rule)
     return rules
 
 

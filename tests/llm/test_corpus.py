@@ -168,6 +168,13 @@ def test_url_rules(spark):
         ("", "", None, "allow"), ("", "", None, "allow")]
 
 
+def test_a_bad_host_gets_its_rule_in_a_table_of_any_size(spark):
+    pages = spark.range(20_000).select(
+        F.when(F.col("id") < 20, "http://bad.test/").otherwise(F.concat(F.lit("http://h"), F.col("id") % 50, F.lit(".test/"))).alias("url"),
+        (F.col("id") < 20).alias("bad"))
+    assert frozenset({"host:bad"}) in urls.mine_rules(pages)
+
+
 def test_trees_learn_and_survive_one_class():
     x = np.random.default_rng(2).random((2000, 3))
     y = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.3)).astype("f8")
