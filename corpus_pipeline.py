@@ -24,12 +24,21 @@ def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that of the smallest id, of each group of near duplicates (five-word shingles, 0.8)."""
-    groups = stage_table(duplicates.duplicate_groups(docs), "duplicate-groups")
-    copies = groups.filter("component_id <> doc_id").select("doc_id")
-    if docs.filter("doc_id IS NOT NULL").count() > groups.count():
-        docs = docs.filter("doc_id IS NULL").unionByName(docs.filter("doc_id IS NOT NULL").dropDuplicates(["doc_id"]))
-    return docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(docs.columns)
+    """One document, that of the smallest id, of each group of near duplicates (five-word shingles, 0.8).
+
+    Where ids are null or repeated, rows are told apart by id and text; equal rows count once.
+    """
+    rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    keyed = docs.withColumn("__key", F.col("doc_id") if rows == ids else contamination.row_key())
+    groups = duplicates.duplicate_groups(keyed.select(F.col("__key").alias("doc_id"), "text"))
+    groups = stage_table(groups.withColumnRenamed("doc_id", "__key"), "duplicate-groups")
+    copies = groups.filter("component_id <> __key").select("__key")
+    if rows > ids:
+        order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("__key"))
+        first = keyed.join(groups, "__key").groupBy("component_id").agg(F.min(order)["__key"].alias("__key"))
+        copies = stage_table(groups.join(first, "__key", "left_anti").select("__key"), "copies")
+        keyed = keyed.dropDuplicates(["__key"])
+    return keyed.join(broadcast_if_small(copies), "__key", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -199,6 +199,13 @@ def test_pipeline_keeps_columns_until_packing(spark, tmp_path):
     assert {r.doc_id for r in table.collect()} == {0, 3}
 
 
+def test_near_duplicates_with_repeated_and_null_ids(spark):
+    one, other, third = " ".join(WORDS), " ".join(WORDS[::-1]), " ".join(WORDS[::2] + WORDS[1::2])
+    rows = [(1, one), (1, other), (1, other), (2, one), (None, third), (None, third), (None, one)]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(str, kept)) == sorted(str(Row(doc_id=i, text=t)) for i, t in [(1, one), (1, other), (None, third)])
+
+
 def test_exception_phrases_cover_only_matches_inside_them():
     automaton = toxicity.ToxicLexicon({" bad": 1.0, " worse": 2.0}, [" not bad ", " not bad at all "]).automaton()
     assert toxicity.matches(toxicity.fold_text("bad, not bad at all, worse"), automaton) == [(0, 1.0), (19, 2.0)]
