@@ -101,6 +101,16 @@ def test_language_of_odd_texts(spark):
     assert [r.lang_pred for r in found] == ["en", "de", "und", "und"] and [r.accepted for r in found] == [True, True, False, False]
 
 
+def test_long_junk_is_rejected_and_short_text_stays(spark):
+    # The junk is random letters made up for the test.
+    pick = random.Random(6)
+    junk = " ".join("".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(3000))
+    english, german = "the house and the garden of the friend " * 9, "das haus und der garten von dem freund " * 9
+    taught = language.LanguageDictionaries({"de": german.encode(), "en": english.encode()})
+    found = language.identify_language(docs(spark, [junk, junk[::-1], english, german, "ok"]), taught).orderBy("doc_id").collect()
+    assert [r.accepted for r in found] == [False, False, True, True, True]
+
+
 def test_personal_data_is_found_and_redacted(spark):
     text = "é😀 mail a.b@c.org now, host 10.0.0.1 not 300.1.1.1, card 4111 1111 1111 1111, call +44 20 7946 0958."
     table = docs(spark, [text, None, "", "1" * 5000])
