@@ -24,7 +24,7 @@ PATTERNS = {
 }
 NEEDED = {"email": "@", "ip": ".", "phone": "+"}
 #: Candidates for further kinds: keys and tokens, phone numbers without a country code, and pairs of capitalised words.
-CANDIDATE = (r"(?<![A-Za-z0-9_-])(?:(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{20,128}+(?![A-Za-z0-9_-])"
+CANDIDATE = (r"(?<![A-Za-z0-9_-])(?:(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{20,}+(?![A-Za-z0-9_-])"
              r"|\(?[0-9]{3}\)?[ .-][0-9]{3}[.-][0-9]{4}(?![0-9-])|[A-Z][a-z]+ [A-Z][a-z]+(?![A-Za-z]))")
 GIVEN_NAMES = ("James Mary Robert Patricia John Jennifer Michael Linda David Elizabeth William Barbara Richard Susan "
                "Joseph Jessica Thomas Sarah Charles Karen Anna Maria Peter Hans Julia Pierre Marie Jean Sophie Carlos "
@@ -104,8 +104,8 @@ def _candidates(text: Column, base: Column) -> Column:
         cue = _by_kind(kind, {k: before.rlike(rf"\b(?:{c})") for k, c in CUES.items()})
         counter = _by_kind(kind, {k: before.rlike(rf"\b(?:{c})") for k, c in COUNTER_CUES.items()})
         shape = _by_kind(kind, {
-            "secret": F.when(value.rlike("^(?:[0-9a-f]{32,}|(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9]).{20,})$"), 1)
-                       .when(value.rlike("^[0-9-]+$|^[a-z]+(?:[-_][a-z0-9]+)+$"), -1).otherwise(0),
+            "secret": F.when(value.rlike("^[0-9-]+$|^[a-z]++(?:[-_][a-z0-9]++)++$"), -1)
+                       .when(value.rlike("^(?:[0-9a-f]{32,}|(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9]).{20,})$"), 1).otherwise(0),
             "phone_local": F.when(value.rlike(r"^\([0-9]{3}\) "), 1).otherwise(0), "person": F.lit(0)})
         gazetteer = _by_kind(kind, {
             "secret": F.when(value.rlike(f"^(?:{KEY_STARTS})"), 1).otherwise(0),

@@ -123,6 +123,15 @@ def test_personal_data_is_found_and_redacted(spark):
         "4111 1111 1111 1111", "[CARD]").replace("+44 20 7946 0958", "[PHONE]")
 
 
+def test_long_tokens_are_secrets(spark):
+    # These tokens are random text made up for the test.
+    pick = random.Random(4)
+    tokens = ["eyJ" + "".join(pick.choices("abcdefgXYZ0123456789", k=n)) for n in (60, 300, 5000)]
+    table = docs(spark, [f"token: {t} end" for t in tokens] * 5 + ["order 212-555-0100 of Green Garden", "a-1" * 9000])
+    rows = privacy.find_personal_data(table, privacy.fit_span_classifier(table)).orderBy("doc_id").limit(3).collect()
+    assert [[(s.kind, s.start, s.end) for s in r.personal_spans] for r in rows] == [[("secret", 7, 7 + len(t))] for t in tokens]
+
+
 def test_reworded_benchmark_question_is_found(spark):
     question = "yesterday the farmer Anna sold 12 apples and 7 pears to her neighbour Paul for 30 dollars in the old market"
     benchmark = spark.createDataFrame([(1, question), (2, None)], "item_id long, text string")
