@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadcast.llm.arrow import record_batch, slices
-from loadcast.llm.tokens import ID, encoder
+from loadcast.llm.tokens import ID, TextEncoder
 
 GROUP = 512
 BLOCK_IDS = 1 << 20
@@ -103,13 +103,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before, doc_ids, held, size = TaskContext.get().partitionId(), 0, [], [], 0
+        encoder = TextEncoder(spec.value)
 
         def block() -> pa.RecordBatch:
             codes = encode_block(np.frombuffer(b"".join(held), ID))
             return record_batch(BLOCKS, [[part], [before], [doc_ids], [[len(h) // ID.itemsize for h in held]], [codes]])
 
         for some_ids, texts in slices(batches):
-            for doc_id, ids in zip(some_ids, encoder(spec.value).encode([t or "" for t in texts])):
+            for doc_id, ids in zip(some_ids, encoder.encode([t or "" for t in texts])):
                 doc_ids.append(doc_id)
                 held.append(ids + end)
                 size += len(ids) // ID.itemsize + 1

@@ -6,9 +6,10 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loadcast.llm.sampling import sample_per_label
 
@@ -50,38 +51,54 @@ def fit_dictionaries(docs: DataFrame, label: str = "lang", docs_per_language: in
     """Build a dictionary per value of ``label`` from at most ``docs_per_language`` documents of each.
 
     Rows with a null id, text or label teach nothing. The driver holds at most
-    ``docs_per_language`` texts per language, each cut to an even share of the dictionary.
+    the starts of ``docs_per_language`` texts per language, and all of them have a part in the dictionary.
     """
-    share = max(dictionary_bytes // docs_per_language, 1)
+    most = 4 * max(dictionary_bytes // docs_per_language, 1)
     sample = sample_per_label(docs, label, docs_per_language)
-    texts: dict[str, dict[bytes, None]] = {}
-    for text, name in sample.select(F.substring("text", 1, 4 * share), "label").orderBy("label", "text").collect():
+    texts: dict[str, set[bytes]] = {}
+    for text, name in sample.select(F.substring("text", 1, most), "label").collect():
         if text and (words := letters(text)):
-            texts.setdefault(name, {})[words[:4 * share]] = None
-    return LanguageDictionaries({name: b" ".join(found)[:dictionary_bytes] for name, found in sorted(texts.items())})
+            texts.setdefault(name, set()).add(words)
+    return LanguageDictionaries({name: even_shares(found, dictionary_bytes) for name, found in sorted(texts.items())})
 
 
-def language_of(text: Column, dictionaries: LanguageDictionaries, min_lead: float = MIN_LEAD) -> Column:
-    """A struct of ``lang_pred``, ``score`` and ``accepted`` for a text, as ``identify_language`` returns them."""
+def even_shares(texts: set[bytes], size: int) -> bytes:
+    """All texts in ``size`` bytes: each is cut to an even share, and what short ones leave goes to the longer."""
+    out, room = [], size
+    for k, text in enumerate(sorted(texts, key=lambda t: (len(t), t))):
+        out.append(text[:max(room // (len(texts) - k) - 1, 0)])
+        room -= len(out[-1]) + 1
+    return b" ".join(out)
 
-    def judge(value: str | None, compressors: dict) -> tuple[str, float, bool]:
-        words = letters(value or "")
-        if not words or not compressors:
+
+class LanguageJudge:
+    """Names the language of texts, one at a time."""
+
+    def __init__(self, dictionaries: LanguageDictionaries, min_lead: float):
+        self.compressors, self.min_lead = dictionaries.compressors(), min_lead
+
+    def judge(self, text: str | None) -> tuple[str, float, bool]:
+        words = letters(text or "")
+        if not words or not self.compressors:
             return UNDETERMINED, 0.0, bool(words)
         blocks = [words[at:at + BLOCK_BYTES] for at in range(0, len(words), BLOCK_BYTES)]
-        size = {name: sum(len(c.compress(b)) for b in blocks) for name, c in compressors.items()}
+        size = {name: sum(len(c.compress(b)) for b in blocks) for name, c in self.compressors.items()}
         best = min(size, key=size.get)
         score = 1 / sum(2.0 ** max(size[best] - s, -60) for s in size.values())
         second = min((s for name, s in size.items() if name != best), default=float("inf"))
-        return best, score, len(words) < SHORT_BYTES or second - size[best] >= min_lead * size[best]
+        return best, score, len(words) < SHORT_BYTES or second - size[best] >= self.min_lead * size[best]
+
 
-    @F.pandas_udf("lang_pred string, score double, accepted boolean")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        compressors = dictionaries.compressors()
-        for texts in batches:
-            yield pd.DataFrame([judge(t, compressors) for t in texts], columns=["lang_pred", "score", "accepted"])
+def keep_accepted(docs: DataFrame, dictionaries: LanguageDictionaries, min_lead: float = MIN_LEAD, text_col: str = "text") -> DataFrame:
+    """The rows, with all their columns, whose text ``identify_language`` accepts."""
+    at = docs.columns.index(text_col)
 
-    return run(text.cast("string"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        judge = LanguageJudge(dictionaries, min_lead).judge
+        for batch in batches:
+            yield batch.filter(pa.array([judge(text.as_py())[2] for text in batch.column(at)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def identify_language(docs: DataFrame, dictionaries: LanguageDictionaries, min_lead: float = MIN_LEAD,
@@ -97,5 +114,14 @@ def identify_language(docs: DataFrame, dictionaries: LanguageDictionaries, min_l
     is ``und`` and those with letters are accepted. Ties go to the first name. Rows
     stay one to one, repeated or null ids included.
     """
-    return (docs.select(F.col(id_col).alias("doc_id"), language_of(F.col(text_col), dictionaries, min_lead).alias("found"))
-            .select("doc_id", "found.*"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    out = T.StructType([rows.schema["doc_id"], T.StructField("lang_pred", T.StringType()),
+                        T.StructField("score", T.DoubleType()), T.StructField("accepted", T.BooleanType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        judge = LanguageJudge(dictionaries, min_lead).judge
+        for batch in batches:
+            found = zip(*map(judge, (text.as_py() for text in batch.column(1)))) if batch.num_rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, map(list, found))], names=out.names)
+
+    return rows.mapInArrow(run, out)

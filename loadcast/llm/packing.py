@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.llm.arrow import record_batch, slices
-from loadcast.llm.tokens import ID, encoder
+from loadcast.llm.tokens import ID, TextEncoder
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
                     ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
@@ -103,8 +103,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 1024, end_id:
                 yield record_batch(PIECES, [doc, start, [len(i) // ID.itemsize for i in ids], ids, total, sequence, offset])
                 at = stop
 
+        encoder = TextEncoder(spec.value)
         for doc_ids, texts in slices(batches):
-            for doc_id, ids in zip(doc_ids, encoder(spec.value).encode([t or "" for t in texts])):
+            for doc_id, ids in zip(doc_ids, encoder.encode([t or "" for t in texts])):
                 ids += end
                 total, cut = len(ids) // ID.itemsize, len(ids) - len(ids) % width
                 for at in range(0, cut, width):

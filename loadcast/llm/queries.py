@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.llm import (codes, contamination, duplicates, language, neighbours, packing, privacy, quality,
-                          toxicity, urls)
+from loadcast.llm import (alignment, codes, contamination, counting, duplicates, language, neighbours, packing, privacy,
+                          quality, toxicity, urls, whitening)
 from loadcast.llm.sampling import fold
-from loadcast.llm.tokens import read_tokenizer
+from loadcast.llm.tokens import read_tokenizer, read_vocabulary
 from loadcast.session import fresh_path
 
 
@@ -103,3 +103,25 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree to nine tenths, each named after its smallest id."""
     return duplicates.duplicate_groups(table(spark, folder, "documents"), width=3, percent=90)
+
+
+def document_token_counts(spark: SparkSession, folder: str, cache: str | None = None) -> DataFrame:
+    """Size and token count of each document, and whether it passes 2,048 tokens.
+
+    Counts found in ``cache`` are used again; without one the run starts a new cache.
+    """
+    vocabulary = read_vocabulary("word_bpe_49k.json")
+    counts = counting.count_tokens(table(spark, folder, "documents"), cache or fresh_path(spark, "token-counts"), vocabulary)
+    return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies overlap in each document, and how usual its pairs of tokens are."""
+    aligned = alignment.align_tokens(table(spark, folder, "documents"), read_tokenizer(), read_vocabulary("piece_bpe_32k.model"), hashed=True)
+    return alignment.score_links(aligned).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                                                 F.col("groups").alias("groups_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened components of each vector."""
+    return whitening.whiten(table(spark, folder, "embeddings"))

@@ -2,7 +2,7 @@
 
 Byte-level BPE never merges across a single space between two visible
 characters, so such a text is cut there and each distinct piece is encoded once
-per Python worker, as long as the worker's memory of pieces has room. Other kinds of vocabulary get the text in one piece.
+as long as the encoder's memory of pieces has room. Other kinds of vocabulary get the text in one piece.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import re
 import numpy as np
 
 ID = np.dtype("<u4")
-REMEMBERED_PIECES = 600_000
+REMEMBERED_PIECES = 300_000
 REMEMBERED_CHARS = 64
 NEAR_SPACE = re.compile(r"\s | \s")
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -26,6 +26,12 @@ def read_tokenizer(path: str | None = None, name: str = "byte_bpe_50k.json") ->
         return file.read()
 
 
+def read_vocabulary(name: str) -> bytes:
+    """The bytes of a vocabulary file in the folder TOKENIZER_DIR."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 class TextEncoder:
     """Turns texts into ids, each text's ids packed as little-endian unsigned 32-bit integers.
 
@@ -63,14 +69,3 @@ class TextEncoder:
             if full or len(piece) > REMEMBERED_CHARS:
                 del known[piece]
         return ids
-
-
-_ENCODERS: dict[int, TextEncoder] = {}
-
-
-def encoder(spec: str) -> TextEncoder:
-    """This worker's encoder for a tokenizer file, built once."""
-    key = hash(spec)
-    if key not in _ENCODERS:
-        _ENCODERS[key] = TextEncoder(spec)
-    return _ENCODERS[key]
