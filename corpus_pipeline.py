@@ -19,8 +19,7 @@ from loadcast.session import stage_table
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a recognised language; texts without letters and longer ones that no language fits go."""
-    found = language.language_of(F.col("text"), language.fit_dictionaries(docs))
-    return docs.filter(found["accepted"])
+    return language.keep_accepted(docs, language.fit_dictionaries(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
