@@ -12,7 +12,6 @@ import json
 import re
 from collections.abc import Iterator
 from itertools import accumulate, chain, pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 
 from loadcast.llm.arrow import record_batch, slices
 from loadcast.llm.sizes import broadcast_if_small
+from loadcast.llm.tokens import encode_each
 from loadcast.session import stage_table
 
 REMEMBERED_PIECES = 200_000
@@ -52,14 +52,8 @@ def group_ends(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.n
     return to[:count] - count, to[count:] - count
 
 
-class Aligned(NamedTuple):
-    """A piece of text: its token counts, its groups as ``a1,a2|b1;a3|b2``, and its links as packed pairs of ids."""
-
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str
-    pairs: bytes
+#: A piece of text: its tokens in both vocabularies, its groups, these as ``a1,a2|b1;a3|b2;``, and its links as packed pairs of ids.
+Aligned = tuple[int, int, int, str, bytes]
 
 
 class Cut:
@@ -90,16 +84,25 @@ class Aligner:
         self.spelled_a = [bytes(byte[c] for c in t if c in byte) for t in tokens]
         self.spelled_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.sizes_a, self.sizes_b = (np.array(list(map(len, spelled))) for spelled in (self.spelled_a, self.spelled_b))
+        written_a, written_b = (list(map(str, range(len(spelled)))) for spelled in (self.spelled_a, self.spelled_b))
+        self.written = [name + mark for names, marks in ((written_a, ",|"), (written_b, ",;")) for mark in marks for name in names]
         before = json.loads(first).get("pre_tokenizer") or {}
         self.by_piece = (before.get("type") == "ByteLevel" and before.get("use_regex", True)
                          and not any(re.search("[^▁]▁", p) for p in pieces))
         self.known: dict[str, Aligned | None] = {}
 
     def cuts(self, pieces: list[str]) -> tuple[Cut, Cut]:
-        encoded = self.a.encode_batch_fast([" " + piece for piece in pieces], add_special_tokens=False)
-        return (Cut([e.ids for e in encoded], self.spelled_a, self.sizes_a),
+        return (Cut(list(encode_each(self.a, [" " + piece for piece in pieces])), self.spelled_a, self.sizes_a),
                 Cut(self.b.encode(pieces, num_threads=1), self.spelled_b, self.sizes_b))
 
+    def write_groups(self, ids: np.ndarray, group: np.ndarray, of_b: np.ndarray) -> list[str]:
+        """The ids as text in order of their groups, each with the mark that follows it: ``,`` or ``|`` or ``;``."""
+        order = np.argsort(group, kind="stable")
+        group, of_b = group[order], of_b[order]
+        ends = np.append((group[1:] != group[:-1]) | (of_b[1:] != of_b[:-1]), True)
+        count_a, count_b = len(self.spelled_a), len(self.spelled_b)
+        return list(map(self.written.__getitem__, (ids[order] + np.where(of_b, 2 * count_a + ends * count_b, ends * count_a)).tolist()))
+
     def align_pieces(self, pieces: list[str]) -> list[Aligned | None]:
         """Each piece aligned, or ``None`` where a vocabulary does not spell it."""
         a, b = self.cuts(pieces)
@@ -111,17 +114,17 @@ class Aligner:
             return []
         group_a, group_b = group_ends(a.ends, b.ends)
         last = np.flatnonzero(group_b == np.arange(len(b.ids)))
-        edges = [pairwise([0, *np.searchsorted(group, last, side="right").tolist()]) for group in (group_a, group_b)]
-        names_a, names_b = (list(map(str, side.ids.tolist())) for side in (a, b))
-        groups = [",".join(names_a[i:j]) + "|" + ",".join(names_b[k:m]) for (i, j), (k, m) in zip(*edges)]
+        of_b = np.repeat([False, True], [len(a.ids), len(b.ids)])
+        written = self.write_groups(np.concatenate([a.ids, b.ids]), np.concatenate([group_a, group_b]), of_b)
         first = np.searchsorted(b.ends, np.concatenate([[0], a.ends[:-1]]), side="right")
         links = np.searchsorted(b.ends, a.ends) - first + 1
         upto = np.concatenate([[0], np.cumsum(links)])
         partner = np.arange(upto[-1]) + np.repeat(first - upto[:-1], links)
         pairs = (np.repeat(a.ids, links) << ID_BITS | b.ids[partner]).tobytes()
-        of_pairs, of_groups = 8 * upto[a.upto], np.searchsorted(last, b.upto)
-        return [Aligned(n_a, n_b, h - g, ";".join(groups[g:h]), pairs[i:j]) for n_a, n_b, (g, h), (i, j) in zip(
-            np.diff(a.upto).tolist(), np.diff(b.upto).tolist(), pairwise(of_groups.tolist()), pairwise(of_pairs.tolist()))]
+        n_groups = np.diff(np.searchsorted(last, b.upto)).tolist()
+        return [(n_a, n_b, n, "".join(written[g:h]), pairs[i:j]) for n_a, n_b, n, (g, h), (i, j) in zip(
+            np.diff(a.upto).tolist(), np.diff(b.upto).tolist(), n_groups, pairwise((a.upto + b.upto).tolist()),
+            pairwise((8 * upto[a.upto]).tolist()))]
 
     def align(self, texts: list[str | None]) -> list[list[Aligned]]:
         """The aligned pieces of each text, none for a text that is empty or that a vocabulary does not spell."""
@@ -156,7 +159,7 @@ def align_tokens(docs: DataFrame, first: str, second: bytes, hashed: bool = Fals
                 n_a, n_b, n_groups, groups, pairs = zip(*pieces) if pieces else ((), (), (), (), ())
                 links = np.frombuffer(b"".join(pairs), "i8")
                 different, times = np.unique(links, return_counts=True)
-                shown = ";".join(groups)
+                shown = "".join(groups)[:-1]
                 shown = hashlib.sha256(shown.encode()).hexdigest() if hashed and pieces else shown
                 for column, value in zip(columns, (doc_id, sum(n_a), sum(n_b), sum(n_groups), len(links), shown, different, times)):
                     column.append(value)

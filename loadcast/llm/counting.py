@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from loadcast.llm.arrow import record_batch, slices
 from loadcast.llm.sizes import broadcast_if_small
+from loadcast.llm.tokens import encode_each
 from loadcast.session import stage_table
 
 COUNTED = "content binary, n_tokens long"
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
 REMEMBERED_CHARS = 64
 SPACE_RUN = "[ \\t\\n\\r\\f]+"
 
@@ -55,7 +56,7 @@ class TokenCounter:
         tokenizer = Tokenizer.from_str(vocabulary.decode())
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self.lengths = lambda texts: [len(e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.lengths = lambda texts: list(map(len, encode_each(tokenizer, texts)))
         self.by_word = drops_space(json.loads(vocabulary))
 
     def count(self, texts: list[str]) -> list[int]:

@@ -10,12 +10,14 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
 
 ID = np.dtype("<u4")
 REMEMBERED_PIECES = 300_000
 REMEMBERED_CHARS = 64
+ENCODED_TOGETHER = 4096
 NEAR_SPACE = re.compile(r"\s | \s")
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
@@ -32,6 +34,13 @@ def read_vocabulary(name: str) -> bytes:
         return file.read()
 
 
+def encode_each(tokenizer, texts: list[str]) -> Iterator[list[int]]:
+    """The ids of each text, without added special tokens. The library's own results are large, so few exist at a time."""
+    for at in range(0, len(texts), ENCODED_TOGETHER):
+        for encoding in tokenizer.encode_batch_fast(texts[at:at + ENCODED_TOGETHER], add_special_tokens=False):
+            yield encoding.ids
+
+
 class TextEncoder:
     """Turns texts into ids, each text's ids packed as little-endian unsigned 32-bit integers.
 
@@ -52,8 +61,7 @@ class TextEncoder:
         self.after_space: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype=ID).tobytes() for e in found]
+        return [np.array(ids, dtype=ID).tobytes() for ids in encode_each(self.tokenizer, texts)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_piece:
