@@ -60,6 +60,17 @@ def _both_windows(tokens: Column, width: int) -> Column:
         _windows(template(tokens, capitals=True), width), lambda w, i: w["hash"] != F.get(plain, i)["hash"])))
 
 
+def _number_runs(tokens: Column, count: int = 4) -> Column:
+    """Hashes of the values of ``count`` numbers in a row, whatever stands between them, placed at the first."""
+    def of(numbers: Column) -> Column:
+        last = F.size(numbers) - count
+        starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.expr("CAST(array() AS array<int>)"))
+        return F.transform(starts, lambda k: F.struct(F.get(numbers, k)["at"].alias("at"),
+                                                      F.xxhash64(F.lit("numbers"), F.slice(numbers["value"], k + 1, count)).alias("hash")))
+
+    return let(F.filter(F.transform(tokens, lambda t, i: F.struct(i.alias("at"), t.alias("value"))), lambda p: kind(p["value"]) == "<number>"), of)
+
+
 def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
     """A key that equal rows share, so that null or repeated ids do no harm."""
     return F.xxhash64(F.col(id_col), F.col(text_col))
@@ -71,7 +82,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 8, mi
 
     Every run of ``width`` equal template words is noticed; shorter items are looked up whole.
     A capitalised word at the start of a sentence is looked up both as a word and as a name.
-    Windows with fewer than half plain words are not looked up, as any list of numbers would match.
+    Windows with fewer than half plain words are not looked up, as any list of numbers would match; an item
+    of such windows alone, like a sum, is looked up by the values of four numbers in a row.
     A placeholder counts as matched only if the item's values and the document's
     values correspond one to one. Null texts and empty tables match nothing. Returns ``row_key``, ``doc_id``, ``item_id``, ``share`` and
     ``verbatim`` (all values equal); equal rows are reported once.
@@ -86,8 +98,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 8, mi
                 .select("item_id", F.col("w.hash").alias("hash"), F.col("w.at").alias("item_at")))
 
     known = item_windows(False).union(item_windows(True)).distinct()
+    sums = (items.join(known, "item_id", "left_anti").select("item_id", F.explode(_number_runs(F.col("item"))).alias("w"))
+            .select("item_id", F.col("w.hash").alias("hash"), F.col("w.at").alias("item_at")))
+    has_sums = not sums.isEmpty()
+    known = known.union(sums) if has_sums else known
     texts = docs.select(row_key(id_col, text_col).alias("row_key"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    windows = let(words(F.col("text")), lambda tokens: F.concat(*(_both_windows(tokens, n) for n in (width, *sorted(short)))))
+    windows = let(words(F.col("text")), lambda tokens: F.concat(
+        *(_both_windows(tokens, n) for n in (width, *sorted(short))), *([_number_runs(tokens)] if has_sums else [])))
     seen = texts.select("row_key", F.explode(windows).alias("w")).select("row_key", F.col("w.hash").alias("hash"), F.col("w.at").alias("doc_at"))
     hits = (seen.join(broadcast_if_small(known), "hash")
             .select("row_key", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct())

@@ -28,7 +28,11 @@ def word_hashes(text: str) -> np.ndarray:
     if not len(start):
         return np.zeros(0, "u8")
     place = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-    return mix(np.add.reduceat(BYTE[raw[inside]] * PLACE[place & 255], np.cumsum(length) - length) + length.astype("u8"))
+    weight = PLACE[place & 255]
+    if length.max() > len(PLACE):
+        far = place >= len(PLACE)
+        weight[far] = mix(place[far].astype("u8")) | np.uint64(1)
+    return mix(np.add.reduceat(BYTE[raw[inside]] * weight, np.cumsum(length) - length) + length.astype("u8"))
 
 
 def shingle_set(text: str | None, width: int) -> np.ndarray:

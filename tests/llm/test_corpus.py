@@ -93,6 +93,17 @@ def test_duplicate_groups_equal_brute_force(spark, width, percent):
     assert [(r.n_shingles, r.component_id) for r in found] == [(len(s), g) for s, g in zip(sets, group)]
 
 
+def test_long_words_with_the_same_letters_differ(spark):
+    a, b = "a" * 256, "b" * 256
+    found = duplicates.duplicate_groups(docs(spark, [a + b, b + a, a + b]), 3, 90).orderBy("doc_id").collect()
+    assert [r.component_id for r in found] == [0, 1, 0]
+
+
+def test_dictionaries_hold_a_part_of_every_text():
+    found = language.even_shares({b"x" * 10, b"y" * 5000, b"z" * 5000, b"w" * 4}, 1000)
+    assert len(found) <= 1000 and found.count(b"x") == 10 and found.count(b"w") == 4 and min(found.count(b"y"), found.count(b"z")) > 480
+
+
 def test_language_of_odd_texts(spark):
     english, german = "the house and the garden of the friend " * 9, "das haus und der garten von dem freund " * 9
     labelled = docs(spark, [english]).union(spark.createDataFrame([(1, german, "de", 1, "x"), (2, "x", None, 1, "x")], SCHEMA))
@@ -150,6 +161,14 @@ def test_short_runs_of_a_question_are_found_at_every_place(spark):
     assert {(r.doc_id, r.item_id, r.share, r.verbatim) for r in rows} == {(n, n // 4 + 1, 1.0, n < 8) for n in range(12)}
 
 
+def test_questions_of_numbers_are_found_by_their_values(spark):
+    questions = ["12 + 7 - 5 = 14, 3 * 9 = 27", "Solve 12 345 678 90 11 for 5", "one plain question about a river and a stone"]
+    benchmark = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    texts = ["See: " + questions[0], "Then. " + questions[1] + " again", "13 + 8 - 6 = 15, 4 * 8 = 32", "Lists of 1 2 3 4 5 6 7 8 9"]
+    rows = contamination.find_contamination(docs(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.verbatim) for r in rows} == {(0, 0, True), (1, 1, True)}
+
+
 def test_neighbours_equal_brute_force_and_skip_unusable_vectors(spark):
     vectors = np.random.default_rng(5).standard_normal((60, 8)).round(1)
     vectors[7] = vectors[3]
