@@ -30,11 +30,6 @@ def flag(predicate: Column) -> Column:
     return F.when(predicate, F.lit(1)).otherwise(F.lit(0))
 
 
-def trim_space(c: str | Column) -> Column:
-    """Strip leading and trailing white space (tabs and newlines included)."""
-    return F.regexp_replace(as_col(c), r"^\s+|\s+$", "")
-
-
 def strict_date(c: str | Column) -> Column:
     """A real calendar date written yyyy-M-d with a four-digit year, else null."""
     c = as_col(c)
@@ -71,10 +66,9 @@ def utc_minute_instant(c: str | Column) -> Column:
 
 
 def utc_second_wall_clock(c: str | Column) -> Column:
-    """Text yyyy-MM-ddTHH:mm:ssZ as that wall-clock time, without zone shift."""
+    """Text yyyy-MM-ddTHH:mm:ssZ as that wall-clock time, without zone shift; null if there is no such time."""
     c = as_col(c)
-    return F.when(c.rlike(UTC_SECOND_TEXT),
-                  F.to_timestamp_ntz(c, F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'")))
+    return F.when(c.rlike(UTC_SECOND_TEXT), F.substring(c, 1, 19).try_cast("timestamp_ntz"))
 
 
 def utc_wall_clock(c: str | Column) -> Column:

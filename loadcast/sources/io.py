@@ -8,7 +8,10 @@ path is an argument; nothing here knows where the data lives.
 
 from __future__ import annotations
 
+import csv
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,9 +20,9 @@ from pyspark.sql import types as T
 
 from loadcast.operators.clean import union_batches
 
-# CSV settings shared by reader and writer: keep white space, empty field = null.
-CSV_OPTIONS = {"header": "false", "ignoreLeadingWhiteSpace": "false",
-               "ignoreTrailingWhiteSpace": "false", "nullValue": "", "emptyValue": ""}
+# How CSV fields are read: white space stays, an empty field is null. The header is matched below, not by the reader.
+CSV_OPTIONS = {"header": "true", "enforceSchema": "true", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false", "nullValue": "", "emptyValue": "", "mode": "PERMISSIVE"}
 
 
 def _read_parquet(spark: SparkSession, path: str, schema: T.StructType, skip: bool) -> DataFrame:
@@ -28,35 +31,38 @@ def _read_parquet(spark: SparkSession, path: str, schema: T.StructType, skip: bo
             .parquet(path))
 
 
-def _read_csv(spark: SparkSession, path: str, schema: T.StructType, skip: bool,
-              max_fields: int | None = None) -> DataFrame:
-    """CSV files with a header, columns matched to ``schema`` by header name.
+def _csv_headers(spark: SparkSession, path: str, skip: bool) -> dict[tuple[str, ...], list[str]]:
+    """The ``.csv`` files under ``path`` by their column names, as the first line of each file gives them."""
+    lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
+             .option("ignoreCorruptFiles", str(skip).lower()).text(path)
+             .filter(F.col("_metadata.file_block_start") == 0)
+             .select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line")))
+    files: dict[tuple[str, ...], list[str]] = {}
+    for row in lines.groupBy("file").agg(F.min_by("value", "line").alias("header")).orderBy("file").collect():
+        names = tuple(next(csv.reader([row["header"].removeprefix("\ufeff")]), ()))
+        files.setdefault(names, []).append(re.sub(r"([\[\]{}*?\\])", r"\\\1", unquote(row["file"])))
+    return files
 
-    Each file's header can order columns differently, so every line is read
-    as text fields, the header line of each file is recognised by holding
-    mostly column names, and data lines pick their fields by the header's
-    positions (a small per-file table, joined back).
+
+def read_csv_files(spark: SparkSession, path: str, skip: bool = False) -> list[DataFrame]:
+    """All ``.csv`` files under ``path`` with their own columns as text, one table for each different header.
+
+    Columns without a name are left out, and so are repeats of a name.
     """
-    names = [f.name for f in schema.fields]
-    width = max_fields or len(names) + 64
-    raw_schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
-    raw = (spark.read.schema(raw_schema).options(**CSV_OPTIONS)
-           .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
-           .option("ignoreCorruptFiles", str(skip).lower()).option("mode", "PERMISSIVE")
-           .csv(path).withColumn("_file", F.col("_metadata.file_path")))
-    fields = F.array(*[F.col(f"_c{i}") for i in range(width)])
-    known = F.array(*[F.lit(n) for n in names])
-    present = F.filter(fields, lambda x: x.isNotNull())
-    is_header = F.size(F.array_intersect(present, known)) * 2 > F.size(F.array_distinct(present))
-    lines = raw.withColumn("_fields", fields).withColumn("_is_header", is_header)
-    headers = (lines.filter("_is_header").groupBy("_file").agg(F.first("_fields").alias("_header")))
-    data = lines.filter(~F.col("_is_header")).join(headers, "_file", "inner")
-    cols = []
-    for f in schema.fields:
-        pos = F.array_position(F.col("_header"), F.lit(f.name))
-        text = F.when(pos > 0, F.element_at(F.col("_fields"), pos.cast("int")))
-        cols.append((text if f.dataType == T.StringType() else text.try_cast(f.dataType)).alias(f.name))
-    return data.select(*cols)
+    tables = []
+    for names, files in _csv_headers(spark, path, skip).items():
+        places = {name: k for k, name in reversed(list(enumerate(names))) if name}
+        fields = T.StructType([T.StructField(f"_c{k}", T.StringType()) for k in range(len(names))])
+        if places:
+            rows = spark.read.schema(fields).options(**CSV_OPTIONS).option("ignoreCorruptFiles", str(skip).lower()).csv(files)
+            tables.append(rows.select(*[F.col(f"_c{k}").alias(name) for name, k in sorted(places.items(), key=lambda p: p[1])]))
+    return tables
+
+
+def _declared(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Text rows in a declared schema; values that do not fit, and columns that are not there, are null."""
+    there = set(rows.columns)
+    return rows.select(*[(F.col(f"`{f.name}`") if f.name in there else F.lit(None)).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_dataset(spark: SparkSession, path: str, schema: T.StructType,
@@ -72,9 +78,10 @@ def read_dataset(spark: SparkSession, path: str, schema: T.StructType,
         raise ValueError("on_error must be 'fail' or 'skip'")
     skip = on_error == "skip"
     parts = []
-    for reader in (_read_parquet, _read_csv):
+    for reader in (lambda: [_read_parquet(spark, path, schema, skip)],
+                   lambda: [_declared(rows, schema) for rows in read_csv_files(spark, path, skip)]):
         try:
-            parts.append(reader(spark, path, schema, skip))
+            parts += reader()
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
                 raise

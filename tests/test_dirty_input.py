@@ -8,7 +8,7 @@ from loadcast.sources.schemas import FEED_RESPONSES
 from loadcast.sources.decode import decode_demand_pages
 from loadcast.operators.stats import approx_percentiles
 from loadcast.sources.io import write_raw
-from loadcast.functions.parse import strict_date, strict_int
+from loadcast.functions.parse import strict_date, strict_int, utc_second_wall_clock
 from loadcast.operators.clean import clean_demand
 from loadcast.operators.models import fill_features
 from loadcast.operators.windows import series_window_features
@@ -40,6 +40,24 @@ def test_csv_with_unknown_columns_keeps_its_rows(spark, tmp_path):
     assert sorted((r.record_id, r.region) for r in rows) == [(1, "N"), (2, "S")]
 
 
+def test_csv_files_of_any_header_keep_their_rows(spark, tmp_path):
+    wide = ",".join(f"f{i}" for i in range(100))
+    (tmp_path / "few known {x}.csv").write_text("record_id,x,y,z\n1,a,b,c\n")
+    (tmp_path / "half.csv").write_text("record_id,series_id,x,y\n2,S,b,c\n")
+    (tmp_path / "wide.csv").write_text(f"{wide},record_id\n{wide},3\n")
+    (tmp_path / "odd.csv").write_text("series_id,,record_id\n\"a, b\",q,4\nrecord_id,series_id,5\nc,d,junk\n")
+    (tmp_path / "empty.csv").write_text("")
+    schema = spark.createDataFrame([], "record_id bigint, series_id string, region string").schema
+    rows = io.read_dataset(spark, str(tmp_path), schema).collect()
+    assert {tuple(r) for r in rows} == {(1, None, None), (2, "S", None), (3, None, None), (4, "a, b", None), (5, "record_id", None), (None, "c", None)}
+
+
+def test_impossible_times_are_null(spark):
+    times = ["2024-13-01T10:00:00Z", "2024-02-30T10:00:00Z", "2024-02-29T25:00:00Z", "2024-02-29T10:00:00Z", "2024-02-29T10:00:00", None]
+    df = spark.createDataFrame([(t,) for t in times], "t string").select(utc_second_wall_clock("t").alias("t"))
+    assert [r.t for r in df.collect()] == [None, None, None, dt.datetime(2024, 2, 29, 10), None, None]
+
+
 def _series(spark, values):
     start = dt.datetime(2024, 1, 1)
     rows = [("A", start + dt.timedelta(minutes=30 * i), start, i, v) for i, v in enumerate(values)]
