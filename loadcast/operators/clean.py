@@ -177,12 +177,15 @@ def resolve_time(df: DataFrame, out: str = "datetime") -> DataFrame:
     return df.withColumn(out, value)
 
 
-def synthesize_time(df: DataFrame, order_by: Sequence[str], start: str = "2024-01-01",
-                    out: str = "datetime") -> DataFrame:
-    """Consecutive hourly timestamps from ``start`` for a table without a time column."""
-    order = [F.col(c).asc() for c in order_by]
-    levels = [(f"_s{i}", F.col(c), F.col(f"_s{i}").asc()) for i, c in enumerate(order_by[:1])]
-    numbered = number_rows(df, (), order, levels, null_safe=True)
+def synthesize_time(df: DataFrame, order_by: str, keys: Sequence[str] = SERIES_KEYS, start: str = "2024-01-01",
+                    out: str = "datetime", ids_together: int = 50_000) -> DataFrame:
+    """Consecutive hourly timestamps from ``start`` within ``keys``, for a table without a time column.
+
+    Rows follow the whole number in ``order_by``, which must differ within ``keys`` and not be null. They are numbered in
+    groups of ``ids_together`` numbers, so a long series spreads over many tasks.
+    """
+    levels = [("_ids", F.floor(F.col(order_by) / ids_together), F.col("_ids").asc())]
+    numbered = number_rows(df, keys, [F.col(order_by).asc()], levels)
     base = F.to_timestamp_ntz(F.lit(f"{start} 00:00:00"))
     return numbered.withColumn(out, F.timestamp_add("HOUR", F.col(ROW_NUMBER) - 1, base)).drop(ROW_NUMBER)
 

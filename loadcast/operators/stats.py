@@ -12,11 +12,14 @@ fixed by the accuracy.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 APPROX_ACCURACY = 10_000
+#: Ranges for each factor of e between values.
+RANGES = 2048
 
 
 def _long(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -27,21 +30,44 @@ def _long(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFra
             .filter(F.col("_v").isNotNull()))
 
 
+def _narrowed(rows: DataFrame, group: Sequence[str], quantiles: dict[str, float]) -> DataFrame:
+    """The values around the wanted positions, with how many of the group lie below their range and in all.
+
+    Values are counted in ranges that are narrow on a logarithmic scale, at most some ten
+    thousand for each group; only the ranges that hold a wanted position are read again.
+    """
+    rows = rows.withColumn("_range", F.floor(F.signum("_v") * F.log1p(F.abs("_v")) * RANGES))
+    running = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
+    ranges = (rows.groupBy(*group, "_range").agg(F.count(F.lit(1)).alias("_c"))
+              .withColumns({"_upto": F.sum("_c").over(running), "_n": F.sum("_c").over(Window.partitionBy(*group))})
+              .withColumn("_below", F.col("_upto") - F.col("_c")))
+    holds = [(F.col("_below") <= F.ceil((F.col("_n") - 1) * F.lit(float(q)))) & (F.col("_upto") > F.floor((F.col("_n") - 1) * F.lit(float(q))))
+             for q in quantiles.values()]
+    return rows.join(ranges.filter(reduce(Column.__or__, holds)).drop("_c", "_upto"), [*group, "_range"])
+
+
 def exact_percentiles(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
-                      quantiles: dict[str, float]) -> DataFrame:
+                      quantiles: dict[str, float], continuous: bool = False) -> DataFrame:
     """One row per (keys, column) with one output column per named quantile.
 
     Returns ``keys..., _col, <name>...`` for every key that has a non-null
-    value; interpolation is linear between order statistics.
+    value; interpolation is linear between order statistics. Set ``continuous`` for columns
+    with about as many different values as rows: the range of each wanted position is then found by counts
+    first, so that no task sorts more than that range of a group.
     """
     keys = list(keys)
     group = keys + ["_col"]
-    hist = _long(df, keys, columns).groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    rows = _long(df, keys, columns)
     w_all = Window.partitionBy(*group)
-    w_run = w_all.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    hist = (hist.withColumn("_end", F.sum("_c").over(w_run))
-            .withColumn("_n", F.sum("_c").over(w_all))
-            .withColumn("_start", F.col("_end") - F.col("_c")))
+    if continuous:
+        hist = _narrowed(rows, group, quantiles).groupBy(*group, "_range", "_n", "_below", "_v").agg(F.count(F.lit(1)).alias("_c"))
+        w_run = Window.partitionBy(*group, "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+        hist = hist.withColumn("_end", F.col("_below") + F.sum("_c").over(w_run))
+    else:
+        hist = rows.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_c"))
+        w_run = w_all.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+        hist = hist.withColumn("_end", F.sum("_c").over(w_run)).withColumn("_n", F.sum("_c").over(w_all))
+    hist = hist.withColumn("_start", F.col("_end") - F.col("_c"))
     aggs: list[Column] = []
     picks: dict[str, Column] = {}
     for name, q in quantiles.items():
@@ -92,10 +118,10 @@ def quartile_flags(df: DataFrame, col: str = "ND", keys: Sequence[str] = ("serie
 
 
 def impute_median(df: DataFrame, columns: Sequence[str] | None = None,
-                  keys: Sequence[str] = (), approx: bool = False) -> DataFrame:
+                  keys: Sequence[str] = (), approx: bool = False, continuous: bool = False) -> DataFrame:
     """Fill nulls of each numeric column with its median within ``keys``.
 
-    A column with no non-null value in a key group stays null. Filled
+    ``continuous`` is that of ``exact_percentiles``. A column with no non-null value in a key group stays null. Filled
     columns become double, as medians interpolate.
     """
     if columns is None:
@@ -105,8 +131,9 @@ def impute_median(df: DataFrame, columns: Sequence[str] | None = None,
     columns = list(columns)
     if not columns:
         return df
-    fn = approx_percentiles if approx else exact_percentiles
-    med = _wide(fn(df, keys, columns, {"median": 0.5}), keys, columns, "median")
+    found = (approx_percentiles(df, keys, columns, {"median": 0.5}) if approx
+             else exact_percentiles(df, keys, columns, {"median": 0.5}, continuous))
+    med = _wide(found, keys, columns, "median")
     if keys:
         out = df.join(med, list(keys), "left")
         fills = {c: F.coalesce(F.col(c).cast("double"), F.col(f"_median_{c}")) for c in columns}

@@ -149,7 +149,15 @@ def build_training_features(series: DataFrame, *, calendar: DataFrame | None = N
                                 means_current=include_current, keys=keys)
     imputable = [c for c in ("target_lag_1h", "target_lag_24h", "target_lag_168h", "target_ma_24h",
                              "target_ma_168h", "target_to_daily_avg") if c in df.columns]
-    return impute_median(df, imputable, keys=keys, approx=approx)
+    return impute_median(stage_table(df, "training-windows"), imputable, keys=keys, approx=approx, continuous=True)
+
+
+PAST_FEATURES = ("demand_lag_1h", "demand_lag_24h", "demand_lag_168h", "demand_ma_24h", "demand_ma_168h", "target_to_daily_avg")
+
+
+def past_features(series: DataFrame, value: str = "ND") -> DataFrame:
+    """Lags, trailing means and the daily ratio of each row from the rows before it alone."""
+    return series_window_features(series, value, stds=(), rate=False, ratio=True, include_current=False, means_current=False)
 
 
 def scenario_features(cases: DataFrame) -> DataFrame:

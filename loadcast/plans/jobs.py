@@ -23,11 +23,14 @@ from loadcast.operators import models as md
 from loadcast.operators import report as rp
 from loadcast.operators import stats as st
 from loadcast.operators import windows as win
+from loadcast.plans import analysis as an
+from loadcast.plans import horizon as hz
 from loadcast.plans.features import build_features, build_training_features
 from loadcast.plans.ingest import run_ingestion
 from loadcast.session import fresh_path, stage_table
 from loadcast.sources import decode as dec
 from loadcast.sources import io
+from loadcast.sources.current import current_rows, read_current_demand, update_current_demand
 from loadcast.sources.schemas import CLEAN_DEMAND, DEMAND_RECORDS
 from loadcast.sources.tables import read_table
 from loadcast.streaming import ingest as sin
@@ -474,3 +477,49 @@ def stream_ingest_responses(spark, tables):
         sin.stream_ingest(spark, tables, f"{base}/neso_energy_data", f"{base}/checkpoint",
                           files="feed_responses.parquet")
     return sin.read_stream_output(spark, f"{base}/neso_energy_data")
+
+
+# ---------------------------------------------------------------- the current demand table and analyses
+
+def maintain_current_demand(spark, tables):
+    """Load the records that landed up to the last week, merge those of the last week, and read the table."""
+    root, landed = fresh_path(spark, "current-demand"), _demand(spark, tables)
+    last_week = F.timestamp_add("DAY", F.lit(-7), landed.agg(F.max("fetched_at")).scalar())
+    for batch in (landed.filter(F.col("fetched_at") <= last_week), landed.filter(F.col("fetched_at") > last_week)):
+        update_current_demand(batch, root)
+    return read_current_demand(spark, root).select(
+        "series_id", "settlement_date", "SETTLEMENT_PERIOD", "record_id", "region", "ND", "TSD", "ENGLAND_WALES_DEMAND",
+        "fetched_at", "first_fetched_at", "revisions")
+
+
+def regional_emissions(spark, tables):
+    return an.regional_emissions(current_rows(_clean(spark, tables)), _carbon(spark, tables))
+
+
+def heating_sensitivity(spark, tables):
+    return an.heating_sensitivity(current_rows(_clean(spark, tables)), _sites(spark, tables), _weather(spark, tables))
+
+
+def demand_gaps(spark, tables):
+    return an.demand_gaps(_series(spark, tables))
+
+
+def fill_training_features(spark, tables):
+    return an.fill_training_features(_series(spark, tables))[0]
+
+
+def feature_drift(spark, tables):
+    out = an.feature_drift(_series(spark, tables), read_table(spark, tables, "holiday_calendar"))
+    return out.select("series_id", "week_start", "feature", "value_count", "mean", "std", "training_mean", "training_std", "drifted")
+
+
+def build_operational_features(spark, tables):
+    table = cl.clean_operational_demand(dec.decode_operational_demand(_responses(spark, tables)))
+    out = an.features_of_one_series(table, read_table(spark, tables, "holiday_calendar"))
+    return out.select("datetime", "target", "hour", "day_of_week", "month", "day_of_year", "is_holiday", "target_lag_1h",
+                      "target_lag_24h", "target_lag_168h", "target_ma_24h", "target_ma_168h")
+
+
+def backtest_forecast(spark, tables):
+    cases = hz.backtest_cases(_series(spark, tables), read_table(spark, tables, "holiday_calendar"))
+    return hz.error_by_step(cases)

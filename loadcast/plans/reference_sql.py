@@ -18,6 +18,9 @@ PARTS = {
     "series": "_series_rows",
     "naive": "_naive",
     "lag_split": "_lag_split",
+    "current_demand": "_current_demand",
+    "past_features": "_past_features",
+    "operational": "clean_operational_demand",
     "decode_weather": "_decode_weather",
     "decode_operational": "_decode_operational",
     "decode_demand_pages": "decode_demand_pages",
