@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.llm.expressions import let
+from loadcast.llm.expressions import all_items, let, no_items, with_item
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 #: Each pattern starts where the last match ended or where its first run of characters starts, so that long runs are read once.
@@ -23,6 +23,8 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 NEEDED = {"email": "@", "ip": ".", "phone": "+"}
+#: Shorter matches cannot be valid.
+LEAST_CHARS = {"card": 13, "phone": 10}
 #: Candidates for further kinds: keys and tokens, phone numbers without a country code, and pairs of capitalised words.
 CANDIDATE = (r"(?<![A-Za-z0-9_-])(?:(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{20,}+(?![A-Za-z0-9_-])"
              r"|\(?[0-9]{3}\)?[ .-][0-9]{3}[.-][0-9]{4}(?![0-9-])|[A-Z][a-z]+ [A-Z][a-z]+(?![A-Za-z]))")
@@ -39,10 +41,13 @@ VOTES = ("shape", "gazetteer", "context")
 TRAITS = ("long", "digits", "assigned", "cue", "counter_cue")
 
 
-def _found(text: Column, pattern: str, needs: str | None = None) -> Column:
-    """Matches of a pattern as structs of start, end (code points, end exclusive), value and the text before."""
+def _found(text: Column, pattern: str, needs: str | None = None, least: int = 0) -> Column:
+    """Matches of a pattern as structs of start, end (code points, end exclusive), value and the text before.
+
+    Matches of fewer than ``least`` characters are left out.
+    """
     spots = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
-    none = F.expr("struct(0 AS at, CAST(array() AS array<struct<start:int,end:int,value:string,before:string>>) AS spans)")
+    none = F.struct(F.lit(0).alias("at"), no_items("struct<start:int,end:int,value:string,before:string>").alias("spans"))
 
     def step(done: Column, spot: Column) -> Column:
         start = done["at"] + F.char_length(spot["gap"])
@@ -50,9 +55,10 @@ def _found(text: Column, pattern: str, needs: str | None = None) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), spot["value"].alias("value"),
                         F.lower(F.right(spot["gap"], F.lit(24))).alias("before"))
         return F.struct(F.coalesce(end, start).alias("at"),
-                        F.when(spot["value"].isNull(), done["spans"]).otherwise(F.concat(done["spans"], F.array(span))).alias("spans"))
+                        F.when(F.coalesce(F.char_length(spot["value"]) >= least, F.lit(False)), with_item(done["spans"], span))
+                        .otherwise(done["spans"]).alias("spans"))
 
-    spans = F.when(text.rlike(pattern), F.aggregate(spots, none, step, lambda done: done["spans"]))
+    spans = F.when(text.rlike(pattern), F.aggregate(spots, none, step, lambda done: all_items(done["spans"])))
     if needs:
         spans = F.when(F.contains(text, F.lit(needs)), spans)
     return F.coalesce(spans, F.expr("CAST(array() AS array<struct<start:int,end:int,value:string,before:string>>)"))
@@ -81,7 +87,7 @@ def _valid(kind: str, span: Column) -> Column:
 def base_spans(text: Column) -> Column:
     """All valid spans of the four exact kinds, by kind in the order of ``BASE_KINDS``, then by start."""
     def of(kind: str) -> Column:
-        good = F.filter(_found(text, PATTERNS[kind], NEEDED.get(kind)), lambda s: _valid(kind, s))
+        good = F.filter(_found(text, PATTERNS[kind], NEEDED.get(kind), LEAST_CHARS.get(kind, 0)), lambda s: _valid(kind, s))
         return F.transform(good, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
 
     return F.concat(*(of(kind) for kind in BASE_KINDS))
@@ -201,14 +207,14 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier, text_col: st
 def redact(docs: DataFrame, text_col: str = "text", spans_col: str = "personal_spans") -> DataFrame:
     """Replace each span of ``text_col`` by its kind in brackets; of overlapping spans the first stands."""
     text = F.col(text_col)
-    start = F.expr("struct(0 AS at, CAST(array() AS array<string>) AS parts)")
+    start = F.struct(F.lit(0).alias("at"), no_items("string").alias("parts"))
 
     def step(done: Column, s: Column) -> Column:
-        parts = F.concat(done["parts"], F.array(F.substring(text, done["at"] + 1, s["start"] - done["at"]),
-                                                F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))))
+        parts = with_item(done["parts"], F.concat(F.substring(text, done["at"] + 1, s["start"] - done["at"]),
+                                                  F.lit("["), F.upper(s["kind"]), F.lit("]")))
         covered = s["start"] < done["at"]
         return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.when(covered, done["parts"]).otherwise(parts).alias("parts"))
 
     in_order = F.array_sort(F.transform(spans_col, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    rest = lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.char_length(text)))
+    rest = lambda done: F.concat(F.array_join(all_items(done["parts"]), ""), F.substring(text, done["at"] + 1, F.char_length(text)))
     return docs.withColumn(text_col, F.when(F.size(spans_col) > 0, F.aggregate(in_order, start, step, rest)).otherwise(text))

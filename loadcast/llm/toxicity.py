@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from loadcast.llm.arrow import record_batch, slices
 from loadcast.llm.sampling import labelled_sample
+from loadcast.session import stage_table
 
 #: Look-alike letters (Cyrillic, Greek) and the digits and signs often written for letters.
 LOOKALIKES = dict(zip("аеоорсухікмтвнѕјԁαορντικ", "aeoopcyxikmtbhsjdaopvtik"))
@@ -103,9 +104,9 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_ro
     A term is a word or its first 4 to 8 letters. It enters if its share of toxic
     documents could hardly be chance; a longer term is left out where a shorter one
     serves. A word pair around a match that is found in clean documents only is an
-    exception. Without toxic rows the lexicon is empty and every score is 0.
+    exception. The lexicon holds at most ``max_terms`` terms and as many phrases, those of most documents. Without toxic rows the lexicon is empty and every score is 0.
     """
-    sample = labelled_sample(docs, labels, label, max_rows)
+    sample = stage_table(labelled_sample(docs, labels, label, max_rows), "toxicity-sample")
     toxic_docs, all_docs = sample.agg(F.sum("label"), F.count("label")).first()
     if not toxic_docs or toxic_docs == all_docs:
         return ToxicLexicon({})

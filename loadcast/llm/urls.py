@@ -54,7 +54,8 @@ def mine_rules(pages: DataFrame, min_bad_pages: int = 5, min_confidence: float =
     total, bad = baskets.agg(F.count("*"), F.count_if(F.array_contains("items", BAD))).first()
     if bad < min_bad_pages:
         return []
-    model = FPGrowth(itemsCol="items", minSupport=(min_bad_pages - 0.5) / total, minConfidence=min_confidence).fit(baskets)
+    tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    model = FPGrowth(itemsCol="items", minSupport=(min_bad_pages - 0.5) / total, minConfidence=min_confidence, numPartitions=tasks).fit(baskets)
     found = model.associationRules.filter(F.array_contains("consequent", BAD)).select("antecedent").collect()
     rules: list[frozenset[str]] = []
     index: dict[str, list[frozenset[str]]] = {}

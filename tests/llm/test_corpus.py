@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -134,6 +135,39 @@ def test_personal_data_is_found_and_redacted(spark):
         "4111 1111 1111 1111", "[CARD]").replace("+44 20 7946 0958", "[PHONE]")
 
 
+def plain_spans(text):
+    """The exact kinds by a plain search, kind after kind."""
+    digits = lambda value: re.sub("[^0-9]", "", value)
+
+    def luhn(number):
+        twice = [int(d) * (1 + k % 2) for k, d in enumerate(reversed(number))]
+        return sum(d - 9 if d > 9 else d for d in twice) % 10 == 0
+
+    kinds = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+             "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(p) <= 255 for p in v.split("."))),
+             "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 13 <= len(digits(v)) <= 19 and luhn(digits(v))),
+             "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 9 <= len(digits(v)) <= 15)}
+    return [(kind, m.start(), m.end()) for kind, (pattern, valid) in kinds.items() for m in re.finditer(pattern, text) if valid(m.group())]
+
+
+def test_exact_kinds_equal_a_plain_search(spark):
+    # Addresses, hosts, card and phone numbers are put together at random for the test.
+    pick = random.Random(8)
+    parts = ["a.b@c.org", "x@y", "@", "+", " ", "-", ".", "😀", "10.0.0.1", "300.1.1.1", "1.2.3.4.5", "4111 1111 1111 1111", "4111-1111", "+44 20 7946 0958", "(0)", "12", "é"]
+    texts = ["".join(pick.choices(parts, k=pick.choice([3, 20, 900]))) for _ in range(80)]
+    table = docs(spark, texts)
+    found = table.select("doc_id", privacy.base_spans(F.col("text")).alias("spans"))
+    for row in found.collect():
+        assert [tuple(s) for s in row.spans] == plain_spans(texts[row.doc_id])
+
+
+def test_a_text_of_numbers_is_read_in_linear_time(spark):
+    few, many = (docs(spark, [" ".join(f"{k},{k % 7}" for k in range(n))]).select(F.size(privacy.base_spans(F.col("text")))) for n in (1000, 40_000))
+    few.collect()
+    start = time.monotonic()
+    assert many.first()[0] == 0 and time.monotonic() - start < 20
+
+
 def test_long_tokens_are_secrets(spark):
     # These tokens are random text made up for the test.
     pick = random.Random(4)
