@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from loadcast.llm.arrow import record_batch, slices
 from loadcast.llm.sizes import broadcast_if_small
@@ -18,9 +19,9 @@ from loadcast.llm.tokens import encode_each
 from loadcast.session import stage_table
 
 COUNTED = "content binary, n_tokens long"
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 100_000
 REMEMBERED_CHARS = 64
-SPACE_RUN = "[ \\t\\n\\r\\f]+"
+SPACE_RUN = re.compile(r"[ \t\n\r\f]+")
 
 
 def drops_space(layout: dict) -> bool:
@@ -59,7 +60,12 @@ class TokenCounter:
         self.lengths = lambda texts: list(map(len, encode_each(tokenizer, texts)))
         self.by_word = drops_space(json.loads(vocabulary))
 
+    def content(self, text: str | None) -> str:
+        """What the count of a text depends on: runs of white space are one space where the tokenizer ignores them."""
+        return SPACE_RUN.sub(" ", text or "").strip(" ") if self.by_word else text or ""
+
     def count(self, texts: list[str]) -> list[int]:
+        """The number of tokens of each content."""
         if not self.by_word:
             return self.lengths(texts)
         cut, known = [text.split(" ") for text in texts], self.words
@@ -103,24 +109,29 @@ def count_tokens(docs: DataFrame, cache: str, vocabulary: bytes, id_col: str = "
     to name to every task. Repeated and null ids keep a row each; other columns are ignored.
     """
     spark, path = docs.sparkSession, f"{cache.rstrip('/')}/tokenizer={tokenizer_version(vocabulary)}"
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    by_word = TokenCounter(vocabulary).by_word
-    content = F.trim(F.regexp_replace(text, SPACE_RUN, " ")) if by_word else text
-    rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("place"))
-    keyed = stage_table(docs.select(F.col(id_col).alias("doc_id"), F.octet_length(text).cast("long").alias("n_bytes"),
-                                    F.xxhash64(text).alias("place"), F.unhex(F.sha2(content, 256)).alias("content")), "contents")
+    text = F.col(text_col).cast("string")
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),
+                       F.xxhash64(text).alias("place"), text.alias("text"))
+    shared = spark.sparkContext.broadcast(vocabulary)
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        content = TokenCounter(shared.value).content
+        for batch in batches:
+            found = [hashlib.sha256(content(text.as_py()).encode()).digest() for text in batch.column(3)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found, pa.binary())], names=keys.names)
+
+    keys = StructType([*rows.schema.fields[:3], StructField("content", BinaryType())])
+    keyed = stage_table(rows.mapInArrow(digests, keys), "contents")
     misses = (keyed.groupBy("content").agg(F.min_by(F.struct("place", "doc_id"), F.struct("place", "doc_id")).alias("row"))
               .join(read_counts(spark, path), "content", "left_anti").select("content", "row.place", F.col("row.doc_id").alias("chosen")))
     misses = broadcast_if_small(stage_table(misses, "misses"))
     chosen = rows.join(misses, (rows["place"] == misses["place"]) & rows["doc_id"].eqNullSafe(misses["chosen"]))
-    shared = spark.sparkContext.broadcast(vocabulary)
     schema = pa.schema([("content", pa.binary()), ("n_tokens", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = TokenCounter(shared.value)
-        for digests, texts in slices(batches):
-            yield record_batch(schema, [digests, counter.count(texts)])
+        for found, texts in slices(batches, 64):
+            yield record_batch(schema, [found, counter.count([counter.content(text) for text in texts])])
 
-    shown = F.trim(F.regexp_replace("text", SPACE_RUN, " ")) if by_word else F.col("text")
-    chosen.select("content", shown.alias("text")).mapInArrow(run, COUNTED).write.mode("append").parquet(path)
+    chosen.select("content", "text").mapInArrow(run, COUNTED).write.mode("append").parquet(path)
     return keyed.join(read_counts(spark, path), "content").select("doc_id", "n_bytes", "n_tokens")
