@@ -19,7 +19,7 @@ from loadcast.llm.tokens import encode_each
 from loadcast.session import stage_table
 
 COUNTED = "content binary, n_tokens long"
-REMEMBERED_WORDS = 100_000
+REMEMBERED_WORDS = 300_000
 REMEMBERED_CHARS = 64
 SPACE_RUN = re.compile(r"[ \t\n\r\f]+")
 
@@ -130,7 +130,7 @@ def count_tokens(docs: DataFrame, cache: str, vocabulary: bytes, id_col: str = "
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = TokenCounter(shared.value)
-        for found, texts in slices(batches, 64):
+        for found, texts in slices(batches):
             yield record_batch(schema, [found, counter.count([counter.content(text) for text in texts])])
 
     chosen.select("content", "text").mapInArrow(run, COUNTED).write.mode("append").parquet(path)
