@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from loadcast.llm.arrow import record_batch, slices
 from loadcast.llm.sizes import broadcast_if_small
-from loadcast.llm.tokens import encode_each
+from loadcast.llm.tokens import encode_each, load_tokenizer
 from loadcast.session import stage_table
 
 REMEMBERED_PIECES = 200_000
@@ -73,9 +73,8 @@ class Aligner:
 
     def __init__(self, first: str, second: bytes):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
-        self.a = Tokenizer.from_str(first)
+        self.a = load_tokenizer(first)
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=second)
         byte = byte_characters()

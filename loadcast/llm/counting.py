@@ -15,7 +15,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from loadcast.llm.arrow import record_batch, slices
 from loadcast.llm.sizes import broadcast_if_small
-from loadcast.llm.tokens import encode_each
+from loadcast.llm.tokens import encode_each, load_tokenizer
 from loadcast.session import stage_table
 
 COUNTED = "content binary, n_tokens long"
@@ -52,9 +52,7 @@ class TokenCounter:
             self.lengths = lambda texts: [len(ids) for ids in model.encode(texts, num_threads=1)]
             self.by_word = False
             return
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(vocabulary.decode())
+        tokenizer = load_tokenizer(vocabulary.decode())
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.lengths = lambda texts: list(map(len, encode_each(tokenizer, texts)))

@@ -34,6 +34,14 @@ def read_vocabulary(name: str) -> bytes:
         return file.read()
 
 
+def load_tokenizer(spec: str):
+    """A tokenizer from its JSON text that keeps to one thread: Spark runs a task on each core, and threads of the library hold memory."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(spec)
+
+
 def encode_each(tokenizer, texts: list[str]) -> Iterator[list[int]]:
     """The ids of each text, without added special tokens. The library's own results are large, so few exist at a time."""
     for at in range(0, len(texts), ENCODED_TOGETHER):
@@ -48,10 +56,7 @@ class TextEncoder:
     """
 
     def __init__(self, spec: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(spec)
+        self.tokenizer = load_tokenizer(spec)
         self.tokenizer.encode_special_tokens = True
         layout = json.loads(spec)
         before = layout.get("pre_tokenizer") or {}
