@@ -105,30 +105,6 @@ def dataset_freshness(listing: DataFrame, days: int = 7, as_of=None) -> DataFram
     return out.withColumn("is_fresh", F.col("recent_objects") > 0)
 
 
-def ingestion_summary(feeds: dict[str, DataFrame], responses: DataFrame) -> DataFrame:
-    """Per source: status, records, requests and time range; then a 'total' row.
-
-    ``feeds`` maps a source name to its decoded rows with a ``_time`` column.
-    Every source present in ``responses`` gets a row, even with no records.
-    """
-    parts = [df.groupBy(F.lit(name).alias("source")).agg(
-        F.count(F.lit(1)).alias("records"), F.min("_time").alias("first_time"),
-        F.max("_time").alias("last_time")) for name, df in feeds.items()]
-    yielded = parts[0]
-    for p in parts[1:]:
-        yielded = yielded.unionByName(p)
-    requests = responses.groupBy("source").agg(F.count(F.lit(1)).alias("requests"))
-    per = requests.join(yielded, "source", "left").select(
-        "source", F.coalesce("records", F.lit(0)).alias("records"), "requests", "first_time", "last_time")
-    total = per.agg(F.lit("total").alias("source"), F.sum("records").alias("records"),
-                    F.sum("requests").alias("requests"), F.min("first_time").alias("first_time"),
-                    F.max("last_time").alias("last_time"))
-    out = per.unionByName(total)
-    status = F.when(F.col("records") > 0, "success").otherwise("failed")
-    return out.select("source", status.alias("status"), F.col("records").cast("bigint").alias("records"),
-                      F.col("requests").cast("bigint").alias("requests"), "first_time", "last_time")
-
-
 def dashboard_report(pred: DataFrame, run_ts: str, model_name: str,
                      keys: Sequence[str] = SERIES_KEYS, time_col: str = "timestamp") -> DataFrame:
     """One report row per key: summary, time series, hourly pattern and accuracy.

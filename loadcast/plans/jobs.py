@@ -385,10 +385,9 @@ def standard_scale(spark, tables):
 
 
 def _lag_design(spark, tables):
-    """The lag design, persisted for fitting."""
-    split = _lag_split(spark, tables).drop("_rn", "_n")
+    """The lag design, stored once so that counting, fitting and scoring don't compute the lags again."""
     cols = ["record_id", "series_id", *md.LAG_FEATURES, "ND", "split"]
-    return md.spread_by_size(split.select(*cols), least=spark.sparkContext.defaultParallelism).persist()
+    return md.spread_by_size(stage_table(_lag_split(spark, tables).select(*cols), "lag-design"), least=spark.sparkContext.defaultParallelism)
 
 
 def _fit_predict(spark, tables, name: str):

@@ -24,6 +24,9 @@ PARTS = {
     "decode_weather": "_decode_weather",
     "decode_operational": "_decode_operational",
     "decode_demand_pages": "decode_demand_pages",
+    "decode_carbon": "decode_carbon",
+    "typed_pages": "stream_ingest_responses",
+    "training_table": "build_training_table",
 }
 
 
