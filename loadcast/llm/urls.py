@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BAD = "label=bad"
+from loadcast.session import stage_table
 
 
 @dataclass(frozen=True)
@@ -42,54 +41,64 @@ def url_tokens(url: Column) -> Column:
                                      lambda t: ~t.endswith(":")))
 
 
-def mine_rules(pages: DataFrame, min_bad_pages: int = 5, min_confidence: float = 0.6) -> list[frozenset[str]]:
+def _known_tokens(baskets: DataFrame, tokens: DataFrame) -> DataFrame:
+    """``items`` and ``bad`` of the baskets, without tokens that are missing in ``tokens`` and without emptied baskets."""
+    numbered = baskets.withColumn("basket", F.monotonically_increasing_id())
+    return (numbered.select("basket", "bad", F.explode("items").alias("token")).join(tokens.select("token"), "token")
+            .groupBy("basket", "bad").agg(F.sort_array(F.collect_set("token")).alias("items")).drop("basket"))
+
+
+def mine_rules(pages: DataFrame, min_bad_pages: int = 5, min_confidence: float = 0.6) -> DataFrame:
     """Token combinations of ``url`` that mark a bad page, from rows with a boolean ``bad``.
 
-    FP-growth runs over all labelled pages. A rule needs ``min_bad_pages`` bad pages,
-    however many pages there are, and ``min_confidence``. A combination is dropped if a part of it is a rule
-    already. No labelled pages, or no bad ones, give no rules.
+    A rule needs ``min_bad_pages`` bad pages, however many pages there are, and ``min_confidence`` among all labelled
+    pages. Single tokens are judged first: rare ones can be in no rule, and one that is a rule makes longer ones with it
+    needless. FP-growth combines the rest over the bad pages alone; equal remains of all labelled pages are then counted together.
+    Returns ``items`` and ``token``, the rarest of them, by which a rule is looked up. Without bad pages there are no rules.
     """
-    baskets = pages.filter("bad IS NOT NULL").select(
-        F.when(F.col("bad"), F.array_append(url_tokens(F.col("url")), F.lit(BAD))).otherwise(url_tokens(F.col("url"))).alias("items"))
-    total, bad = baskets.agg(F.count("*"), F.count_if(F.array_contains("items", BAD))).first()
-    if bad < min_bad_pages:
-        return []
+    baskets = stage_table(pages.filter("bad IS NOT NULL").select(url_tokens(F.col("url")).alias("items"), "bad"), "address-tokens")
+    tokens = stage_table(baskets.select(F.explode("items").alias("token"), "bad").groupBy("token")
+                         .agg(F.count("*").alias("pages"), F.count_if("bad").alias("bad_pages"))
+                         .filter(F.col("bad_pages") >= min_bad_pages), "address-token-counts")
+    sure = F.col("bad_pages") >= min_confidence * F.col("pages")
+    single = tokens.filter(sure).select(F.array("token").alias("items"), "token")
+    open_tokens = tokens.filter(~sure)
+    remains = stage_table(_known_tokens(baskets, open_tokens), "address-remains")
+    bad = remains.filter("bad").select("items")
+    total = bad.count()
+    if total < min_bad_pages:
+        return single
     tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    model = FPGrowth(itemsCol="items", minSupport=(min_bad_pages - 0.5) / total, minConfidence=min_confidence, numPartitions=tasks).fit(baskets)
-    found = model.associationRules.filter(F.array_contains("consequent", BAD)).select("antecedent").collect()
-    rules: list[frozenset[str]] = []
-    index: dict[str, list[frozenset[str]]] = {}
-    for rule in sorted((frozenset(r.antecedent) for r in found), key=lambda r: (len(r), sorted(r))):
-        if not any(kept <= rule for token in rule for kept in index.get(token, ())):
-            rules.append(rule)
-            index.setdefault(min(rule), []).append(rule)
-    return rules
-
-
-def matches_rule(tokens: Column, rules: list[frozenset[str]]) -> Column:
-    """Whether an address holds all tokens of some rule; an inverted index leads from one token to its rules."""
-    index: dict[str, list[frozenset[str]]] = {}
-    for rule in rules:
-        index.setdefault(min(rule), []).append(rule)
+    model = FPGrowth(itemsCol="items", minSupport=(min_bad_pages - 0.5) / total, numPartitions=tasks).fit(bad)
+    rarest = (model.freqItemsets.filter(F.size("items") > 1).select(F.sort_array("items").alias("rule"), F.col("freq").alias("found"))
+              .withColumn("token", F.explode("rule")).join(open_tokens, "token")
+              .groupBy("rule", "found").agg(F.min_by("token", F.struct("pages", "token")).alias("token")))
+    held = (remains.groupBy("items").agg(F.count("*").alias("pages")).withColumn("token", F.explode("items"))
+            .join(rarest, "token").filter(F.size(F.array_except("rule", "items")) == 0))
+    combined = held.groupBy("rule", "found", "token").agg(F.sum("pages").alias("pages")).filter(
+        F.col("found") >= min_confidence * F.col("pages"))
+    return stage_table(single.unionByName(combined.select(F.col("rule").alias("items"), "token")), "address-rules")
 
-    @F.pandas_udf("boolean")
-    def match(column: pd.Series) -> pd.Series:
-        return column.map(lambda found: any(rule <= held for held in [set(found)] for token in found
-                                            for rule in index.get(token, ())))
 
-    return match(tokens) if rules else F.lit(False)
+def matching_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """The different values of ``url`` that hold all tokens of some rule; each token leads to the rules kept under it."""
+    held = urls.select("url").distinct().withColumn("held", url_tokens(F.col("url"))).withColumn("token", F.explode("held"))
+    return held.join(rules, "token").filter(F.size(F.array_except("items", "held")) == 0).select("url").distinct()
 
 
-def judge_urls(pages: DataFrame, listed: list[UrlRule], mined: list[frozenset[str]]) -> DataFrame:
+def judge_urls(pages: DataFrame, listed: list[UrlRule], mined: DataFrame) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to pages with a ``url``, replacing columns of these names.
 
     The longest listed rule that fits decides; where none fits, ``rule`` is null and a mined
-    combination blocks. Null and malformed addresses have empty parts and are allowed.
+    combination (see ``mine_rules``) blocks. Null and malformed addresses have empty parts and are allowed.
     """
-    host, path = host_and_path(F.col("url"))
-    found = F.lit(None).cast("string")
-    verdict = F.when(matches_rule(url_tokens(F.col("url")), mined), "block").otherwise("allow")
+    blocked = matching_urls(pages, mined).select(F.col("url").alias("blocked"))
+    judged = pages.select(F.struct("*").alias("page")).join(blocked, F.col("page.url") == F.col("blocked"), "left")
+    host, path = host_and_path(F.col("page.url"))
+    found, verdict = F.lit(None).cast("string"), F.when(F.col("blocked").isNotNull(), "block").otherwise("allow")
     for rule in sorted(listed, key=lambda r: (len(r.site), r.site)):
         found = F.when(rule.fits(host, path), rule.site).otherwise(found)
         verdict = F.when(rule.fits(host, path), rule.verdict).otherwise(verdict)
-    return pages.withColumns({"host": host, "path": path, "rule": found, "verdict": verdict})
+    added = {"host": host, "path": path, "rule": found, "verdict": verdict}
+    kept = [F.col("page")[c].alias(c) for c in pages.columns if c not in added]
+    return judged.select(*kept, *[column.alias(name) for name, column in added.items()])

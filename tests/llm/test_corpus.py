@@ -1,5 +1,6 @@
 """Corpus operators against brute force and round trips on small rows, all made up for these tests."""
 
+import itertools
 import random
 import re
 import time
@@ -234,17 +235,44 @@ def test_repeated_rows_do_not_displace_equal_vectors(spark):
 def test_url_rules(spark):
     pages = spark.createDataFrame([("HTTP://A.Example.NET/en/1?q",), ("http://b.net/x",), ("http://b.net",), (None,), ("no",)], "url string")
     rules = [urls.UrlRule("net/", "block"), urls.UrlRule("example.net/en/", "allow")]
-    found = urls.judge_urls(pages, rules, [frozenset({"word:b"})]).collect()
-    assert [(r.host, r.path, r.rule, r.verdict) for r in found] == [
-        ("a.example.net", "/en/1", "example.net/en/", "allow"), ("b.net", "/x", "net/", "block"), ("b.net", "", None, "block"),
-        ("", "", None, "allow"), ("", "", None, "allow")]
+    mined = spark.createDataFrame([(["word:b"], "word:b")], "items array<string>, token string")
+    found = urls.judge_urls(pages.withColumns({"blocked": F.lit(1), "host": F.lit("old")}), rules, mined).collect()
+    assert sorted((r.url or "", r.host, r.path, r.rule, r.verdict, r.blocked) for r in found) == [
+        ("", "", "", None, "allow", 1), ("HTTP://A.Example.NET/en/1?q", "a.example.net", "/en/1", "example.net/en/", "allow", 1),
+        ("http://b.net", "b.net", "", None, "block", 1), ("http://b.net/x", "b.net", "/x", "net/", "block", 1), ("no", "", "", None, "allow", 1)]
 
 
 def test_a_bad_host_gets_its_rule_in_a_table_of_any_size(spark):
     pages = spark.range(20_000).select(
         F.when(F.col("id") < 20, "http://bad.test/").otherwise(F.concat(F.lit("http://h"), F.col("id") % 50, F.lit(".test/"))).alias("url"),
         (F.col("id") < 20).alias("bad"))
-    assert frozenset({"host:bad"}) in urls.mine_rules(pages)
+    assert ["host:bad"] in [r["items"] for r in urls.mine_rules(pages).collect()]
+
+
+def test_mined_rules_equal_a_search_through_all_combinations(spark):
+    rng = random.Random(5)
+    rows = [(f"http://{rng.choice('abc')}.{rng.choice('de')}/{rng.choice('fgh')}/{rng.choice('ij')}", None) for _ in range(300)]
+    rows = [(url, ("a.d/f" in url or "b" in url.split(".")[0] and url.endswith("i")) != (rng.random() < 0.1)) for url, _ in rows]
+    rows += [("http://bad.e/", True)] * 5 + [("http://rare.e/", True)] * 4 + [("http://x.e/", None), (None, True), (None, False)]
+    pages = spark.createDataFrame(rows, "url string, bad boolean")
+    held = [(frozenset(r.held), r.bad) for r in pages.filter("bad IS NOT NULL").select(urls.url_tokens(F.col("url")).alias("held"), "bad").collect()]
+    combinations = {frozenset(c) for tokens in {t for t, bad in held if bad} for n in range(1, len(tokens) + 1)
+                    for c in itertools.combinations(sorted(tokens), n)}
+    sure = set()
+    for rule in combinations:
+        labels = [bad for tokens, bad in held if rule <= tokens]
+        if sum(labels) >= 5 and sum(labels) >= 0.6 * len(labels):
+            sure.add(rule)
+    single = {rule for rule in sure if len(rule) == 1}
+    want = single | {rule for rule in sure if not any(one <= rule for one in single)}
+    found = urls.mine_rules(pages).collect()
+    assert len(want - single) > 3 and {frozenset(r["items"]) for r in found} == want and len(found) == len(want)
+    assert all(r.token in r["items"] for r in found)
+
+
+def test_pages_without_labels_give_no_rules(spark):
+    for rows in ([], [("http://a.b/", None)], [("http://a.b/", False)] * 9):
+        assert urls.mine_rules(spark.createDataFrame(rows, "url string, bad boolean")).isEmpty()
 
 
 def test_trees_learn_and_survive_one_class():
