@@ -25,8 +25,10 @@ from loadcast.operators import stats as st
 from loadcast.operators import windows as win
 from loadcast.plans import analysis as an
 from loadcast.plans import horizon as hz
+from loadcast.plans import quality as qu
 from loadcast.plans.features import build_features, build_training_features
 from loadcast.plans.ingest import run_ingestion
+from loadcast.plans.segments import load_profiles, segment_profiles
 from loadcast.session import fresh_path, stage_table
 from loadcast.sources import decode as dec
 from loadcast.sources import io
@@ -522,3 +524,23 @@ def build_operational_features(spark, tables):
 def backtest_forecast(spark, tables):
     cases = hz.backtest_cases(_series(spark, tables), read_table(spark, tables, "holiday_calendar"))
     return hz.error_by_step(cases)
+
+
+def complete_demand_series(spark, tables):
+    return qu.complete_series(current_rows(_clean(spark, tables)))
+
+
+def build_point_in_time_features(spark, tables):
+    return qu.point_in_time_features(_clean(spark, tables))
+
+
+def flag_demand_anomalies(spark, tables):
+    return qu.demand_anomalies(current_rows(_clean(spark, tables)))
+
+
+def site_capacity_report(spark, tables):
+    return qu.site_capacity(current_rows(_clean(spark, tables)), _sites(spark, tables))
+
+
+def segment_load_profiles(spark, tables):
+    return segment_profiles(load_profiles(current_rows(_clean(spark, tables))))

@@ -19,6 +19,7 @@ PARTS = {
     "naive": "_naive",
     "lag_split": "_lag_split",
     "current_demand": "_current_demand",
+    "readings": "_readings",
     "past_features": "_past_features",
     "operational": "clean_operational_demand",
     "decode_weather": "_decode_weather",
