@@ -44,17 +44,17 @@ def _csv_headers(spark: SparkSession, path: str, skip: bool) -> dict[tuple[str,
     return files
 
 
-def read_csv_files(spark: SparkSession, path: str, skip: bool = False) -> list[DataFrame]:
+def read_csv_files(spark: SparkSession, path: str, skip: bool = False, options: dict[str, str] | None = None) -> list[DataFrame]:
     """All ``.csv`` files under ``path`` with their own columns as text, one table for each different header.
 
-    Columns without a name are left out, and so are repeats of a name.
+    Columns without a name are left out, and so are repeats of a name. ``options`` are added to ``CSV_OPTIONS``.
     """
     tables = []
     for names, files in _csv_headers(spark, path, skip).items():
         places = {name: k for k, name in reversed(list(enumerate(names))) if name}
         fields = T.StructType([T.StructField(f"_c{k}", T.StringType()) for k in range(len(names))])
         if places:
-            rows = spark.read.schema(fields).options(**CSV_OPTIONS).option("ignoreCorruptFiles", str(skip).lower()).csv(files)
+            rows = spark.read.schema(fields).options(**CSV_OPTIONS, **(options or {})).option("ignoreCorruptFiles", str(skip).lower()).csv(files)
             tables.append(rows.select(*[F.col(f"_c{k}").alias(name) for name, k in sorted(places.items(), key=lambda p: p[1])]))
     return tables
 
@@ -91,6 +91,29 @@ def read_dataset(spark: SparkSession, path: str, schema: T.StructType,
     return out.distinct() if distinct else out
 
 
+def read_mixed_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The distinct rows of every ``.parquet`` and ``.csv`` file under ``path``, with every column that any of them has.
+
+    Columns are found in the files and matched by name; where a file lacks one, its rows have null. A column has the type that
+    Parquet files give it, else it is text; CSV text that does not fit that type becomes null. Parquet files that give a
+    column types which cannot be joined end the job. CSV fields may hold commas, line breaks and doubled quotes, so a CSV
+    file is read by one task.
+    """
+    try:
+        parts = [spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").option("mergeSchema", "true").parquet(path)]
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        parts = []
+    types = {f.name.lower(): f for part in parts for f in part.schema.fields}
+    for rows in read_csv_files(spark, path, options={"multiLine": "true", "escape": '"'}):
+        known = {c: types[c.lower()] for c in rows.columns if c.lower() in types}
+        parts.append(rows.select(*[F.col(f"`{c}`").try_cast(known[c].dataType).alias(known[c].name) if c in known else F.col(f"`{c}`") for c in rows.columns]))
+    if not parts:
+        raise FileNotFoundError(f"no Parquet or CSV file with columns under {path}")
+    return union_batches(*parts).distinct()
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path").limit(1).collect()
