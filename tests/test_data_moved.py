@@ -46,3 +46,10 @@ def test_feature_table_stores_rows_once_before_the_result(spark, tiny):
     before = stored(spark, "feature")
     jobs.full_feature_table(spark, tiny)
     assert len(stored(spark, "feature") - before) == 1
+
+
+def test_messages_are_published_compressed(spark, tiny, tmp_path):
+    pub.publish_readings(spark, tiny, DEMAND_RECORDS, str(tmp_path / "sink"), str(tmp_path / "checkpoint"), files="demand_records.parquet")
+    files = [p.name for p in (tmp_path / "sink").iterdir() if p.name.startswith("part-")]
+    assert files and all(f.endswith(".gz") for f in files)
+    assert pub.read_messages(spark, str(tmp_path / "sink")).count() == read_table(spark, tiny, "demand_records").count()
