@@ -42,6 +42,11 @@ def test_rows_are_not_shuffled_to_meet_the_statistics_of_their_series(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
+def test_latest_revision_keeps_series_rows_where_they_are(spark, tiny):
+    series = series_rows(clean_demand(read_table(spark, tiny, "demand_records")))
+    assert executed_plan(latest_revision(series)).count("Exchange hashpartitioning") == 1
+
+
 def test_feature_table_stores_rows_once_before_the_result(spark, tiny):
     before = stored(spark, "feature")
     jobs.full_feature_table(spark, tiny)
