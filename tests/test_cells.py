@@ -16,6 +16,15 @@ def design(spark):
                        F.when(F.col("record_id") % 5 == 0, "test").otherwise("train").alias("split"))
 
 
+def test_boosting_by_cells_equals_boosting_by_rows(design):
+    train, test = design.filter("split = 'train'"), design.filter("split = 'test'")
+    by_rows = md.model_pipeline("gradient_boosting", ["a", "b"], "y", stages=10).fit(train).transform(test)
+    by_cells = md.fit_predict(design, "gradient_boosting", ["a", "b"], "y", stages=10)
+    both = by_cells.select("record_id", F.col("predicted_demand").alias("p")).join(by_rows, "record_id")
+    assert both.count() == 800
+    assert both.agg(F.max(F.abs(F.col("p") - F.col("predicted_demand")))).first()[0] < 1e-9
+
+
 def test_a_longer_design_gives_no_more_rows_to_fit(design):
     longer = design.crossJoin(design.sparkSession.range(20))
     for rows, copies in ((design, 1), (longer, 20)):
