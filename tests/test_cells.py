@@ -48,3 +48,10 @@ def test_forest_by_cells_stays_within_labels_and_predicts_every_held_out_row(des
     least, most, error, rows = out.agg(F.min("predicted_demand"), F.max("predicted_demand"), F.avg(F.abs(F.col("y") - F.col("predicted_demand"))),
                                        F.count("predicted_demand")).first()
     assert rows == 800 and low <= least and most <= high and error < 1
+
+
+def test_each_fold_is_predicted_by_the_others(spark):
+    # The label is the fold's number, so that trees without a usable feature predict the mean of the other folds.
+    train = spark.range(300).select((F.col("id") % 3).cast("int").alias("fold"), F.lit(1.0).alias("a"), (F.col("id") % 3 * 10.0).alias("y"))
+    mean, deviation = md.cross_validate(train, "gradient_boosting", ["a"], "y", folds=3, stages=2)
+    assert mean == pytest.approx((15 + 0 + 15) / 3) and deviation == pytest.approx(50 ** 0.5)
