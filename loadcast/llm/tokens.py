@@ -11,6 +11,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 
@@ -64,17 +65,39 @@ class TextEncoder:
                          and before.get("use_regex", True) and not layout.get("normalizer")
                          and all(t["special"] for t in layout.get("added_tokens", [])))
         self.after_space: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.begins_with_space = np.zeros(1 + max(vocabulary.values(), default=0), bool)
+        self.begins_with_space[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(ids, dtype=ID).tobytes() for ids in encode_each(self.tokenizer, texts)]
 
+    def _encode_after_space(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece with a space before it.
+
+        Pieces without white space are encoded many at a time, as one text: there the tokens that begin with a space are
+        those that begin a piece.
+        """
+        words = [p for p in pieces if p.split() == [p]]
+        found: dict[str, bytes] = {}
+        for at in range(0, len(words), ENCODED_TOGETHER):
+            some = words[at:at + ENCODED_TOGETHER]
+            ids = self._encode([" " + " ".join(some)])[0]
+            begins = np.flatnonzero(self.begins_with_space[np.frombuffer(ids, ID)]) * ID.itemsize
+            if len(begins) == len(some):
+                cuts = [*begins.tolist(), len(ids)]
+                found.update(zip(some, (ids[a:b] for a, b in pairwise(cuts))))
+        rest = [p for p in pieces if p not in found]
+        found.update(zip(rest, self._encode([" " + p for p in rest])))
+        return [found[p] for p in pieces]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_piece:
             return self._encode(texts)
         cut = [LONE_SPACE.split(t) if NEAR_SPACE.search(t) else t.split(" ") for t in texts]
         known = self.after_space
         fresh = list(set().union(*(pieces[1:] for pieces in cut)).difference(known))
-        known.update(zip(fresh, self._encode([" " + piece for piece in fresh])))
+        known.update(zip(fresh, self._encode_after_space(fresh)))
         first = self._encode([pieces[0] for pieces in cut])
         ids = [b"".join([head, *map(known.__getitem__, pieces[1:])]) for head, pieces in zip(first, cut)]
         full = len(known) > REMEMBERED_PIECES

@@ -35,6 +35,15 @@ def test_encoder_equals_whole_text_encoding(odd_texts):
     assert encoder.by_piece and encoder.encode(texts) == encoder._encode(texts)
 
 
+def test_new_words_are_encoded_many_at_a_time(monkeypatch):
+    encoder, encode, sent = TextEncoder(read_tokenizer()), TextEncoder._encode, []
+    monkeypatch.setattr(encoder, "_encode", lambda texts: sent.extend(texts) or encode(encoder, texts))
+    # Made-up words with marks, digits, accents, line breaks and a special token's name.
+    texts = [" ".join(f"w{i * k}x é{i}! it's<|endoftext|>{k}\u3000 a\nb {i}\u0120" for i in range(300)) for k in (1, 7)]
+    assert encoder.encode(texts) == encode(encoder, texts)
+    assert len(sent) < 20 + sum("\u3000" in t or "\n" in t for t in sent)
+
+
 def test_packing_holds_every_id_once(spark, odd_texts):
     rows = packing.pack_documents(docs(spark, odd_texts), read_tokenizer(), window=64).collect()
     encoded = TextEncoder(read_tokenizer())._encode([t or "" for t in odd_texts])
