@@ -19,7 +19,6 @@ ID = np.dtype("<u4")
 REMEMBERED_PIECES = 300_000
 REMEMBERED_CHARS = 64
 ENCODED_TOGETHER = 4096
-NEAR_SPACE = re.compile(r"\s | \s")
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -50,6 +49,11 @@ def encode_each(tokenizer, texts: list[str]) -> Iterator[list[int]]:
             yield encoding.ids
 
 
+def loose(piece: str) -> bool:
+    """Whether a piece is empty or has white space at an end, so that its tokens depend on the spaces around it."""
+    return not piece or piece.strip() != piece
+
+
 class TextEncoder:
     """Turns texts into ids, each text's ids packed as little-endian unsigned 32-bit integers.
 
@@ -75,10 +79,10 @@ class TextEncoder:
     def _encode_after_space(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece with a space before it.
 
-        Pieces without white space are encoded many at a time, as one text: there the tokens that begin with a space are
+        Pieces without spaces are encoded many at a time, as one text: there the tokens that begin with a space are
         those that begin a piece.
         """
-        words = [p for p in pieces if p.split() == [p]]
+        words = [p for p in pieces if " " not in p and not loose(p)]
         found: dict[str, bytes] = {}
         for at in range(0, len(words), ENCODED_TOGETHER):
             some = words[at:at + ENCODED_TOGETHER]
@@ -94,14 +98,21 @@ class TextEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_piece:
             return self._encode(texts)
-        cut = [LONE_SPACE.split(t) if NEAR_SPACE.search(t) else t.split(" ") for t in texts]
         known = self.after_space
-        fresh = list(set().union(*(pieces[1:] for pieces in cut)).difference(known))
+        cut = [t.split(" ") for t in texts]
+        fresh = set().union(*(pieces[1:] for pieces in cut)).difference(known)
+        ends = set(filter(loose, fresh))
+        if again := [k for k, pieces in enumerate(cut) if pieces[0][-1:].isspace() or not ends.isdisjoint(pieces)]:
+            for k in again:
+                cut[k] = LONE_SPACE.split(texts[k])
+            fresh = set().union(*(pieces[1:] for pieces in cut)).difference(known)
+            ends = set(filter(loose, fresh))
+        fresh = list(fresh)
         known.update(zip(fresh, self._encode_after_space(fresh)))
         first = self._encode([pieces[0] for pieces in cut])
         ids = [b"".join([head, *map(known.__getitem__, pieces[1:])]) for head, pieces in zip(first, cut)]
         full = len(known) > REMEMBERED_PIECES
         for piece in fresh:
-            if full or len(piece) > REMEMBERED_CHARS:
+            if full or len(piece) > REMEMBERED_CHARS or piece in ends:
                 del known[piece]
         return ids

@@ -44,6 +44,16 @@ def test_new_words_are_encoded_many_at_a_time(monkeypatch):
     assert len(sent) < 20 + sum("\u3000" in t or "\n" in t for t in sent)
 
 
+def test_words_with_line_breaks_are_encoded_many_at_a_time(monkeypatch):
+    encoder, encode, sent = TextEncoder(read_tokenizer()), TextEncoder._encode, []
+    monkeypatch.setattr(encoder, "_encode", lambda texts: sent.extend(texts) or encode(encoder, texts))
+    # Made-up words around line breaks; the last texts have white space beside spaces, also after the same words without it.
+    texts = [" ".join(f"end{i}.\n\tNext{i * k}" for i in range(300)) for k in (1, 7)]
+    texts += ["a end\n", "a end\n b", "a\n b", "a  b", " a ", "a b\n", "b\n  c b\n c"]
+    assert [encoder.encode([t])[0] for t in texts] == encode(encoder, texts) and encoder.encode(texts) == encode(encoder, texts)
+    assert len(sent) < 60
+
+
 def test_packing_holds_every_id_once(spark, odd_texts):
     rows = packing.pack_documents(docs(spark, odd_texts), read_tokenizer(), window=64).collect()
     encoded = TextEncoder(read_tokenizer())._encode([t or "" for t in odd_texts])
