@@ -70,7 +70,7 @@ def _read_dates(spark: SparkSession, path: str, schema: StructType, dates: list[
 
 def _write_dates(rows: DataFrame, path: str, version: str) -> None:
     """Rows come together by date, in tasks that Spark splits or joins by size."""
-    rows.hint("rebalance", F.col("settlement_date")).write.partitionBy("settlement_date").parquet(f"{path}/version={version}")
+    rows.hint("rebalance", F.col("settlement_date")).write.partitionBy("settlement_date").parquet(f"{path}/version={version}", compression="zstd")
 
 
 def update_current_demand(landed: DataFrame, root: str) -> int:

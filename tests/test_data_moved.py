@@ -10,6 +10,7 @@ from loadcast.operators.report import latest_revision
 from loadcast.operators.stats import impute_median, quartile_flags
 from loadcast.plans import jobs
 from loadcast.session import shared_dir, stage_table
+from loadcast.sources.io import write_features
 from loadcast.sources.schemas import DEMAND_RECORDS
 from loadcast.sources.tables import read_table
 from loadcast.streaming import publish as pub
@@ -58,3 +59,13 @@ def test_messages_are_published_compressed(spark, tiny, tmp_path):
     files = [p.name for p in (tmp_path / "sink").iterdir() if p.name.startswith("part-")]
     assert files and all(f.endswith(".gz") for f in files)
     assert pub.read_messages(spark, str(tmp_path / "sink")).count() == read_table(spark, tiny, "demand_records").count()
+
+
+def test_staged_tables_and_snapshots_are_compressed_well(spark, tmp_path):
+    rows = spark.range(1000).select(F.col("id").alias("record_id"), F.rand(1).alias("demand"))
+    stage_table(rows, "compressed")
+    write_features(rows, str(tmp_path), "20240601_120000")
+    staged = Path(shared_dir(spark).removeprefix("file:")).glob("compressed-*/part-*")
+    snapshot = tmp_path.glob("features/features_*/part-*")
+    for files in (list(staged), list(snapshot)):
+        assert files and all(f.name.endswith(".zstd.parquet") for f in files)
