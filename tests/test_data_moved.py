@@ -4,6 +4,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from loadcast.operators import clean
 from loadcast.operators.clean import clean_demand, day_bucket, series_order, series_rows
 from loadcast.operators.numbering import number_rows
 from loadcast.operators.report import latest_revision
@@ -69,3 +70,11 @@ def test_staged_tables_and_snapshots_are_compressed_well(spark, tmp_path):
     snapshot = tmp_path.glob("features/features_*/part-*")
     for files in (list(staged), list(snapshot)):
         assert files and all(f.name.endswith(".zstd.parquet") for f in files)
+
+
+def test_distinct_rows_of_a_long_table_are_dealt_out_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(clean, "ROWS_TOGETHER", 100)
+    rows = spark.range(5000).select((F.col("id") % 2500).alias("record_id"), F.lit(None).cast("string").alias("a.b"), F.lit(0.5).alias("ND"))
+    found = clean.drop_duplicate_rows(rows)
+    assert found.count() == 2500
+    assert max(len(part) for part in found.rdd.glom().collect()) < 150
