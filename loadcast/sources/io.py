@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadcast.operators.clean import union_batches
+from loadcast.operators.clean import drop_duplicate_rows, union_batches
 
 # How CSV fields are read: white space stays, an empty field is null. The header is matched below, not by the reader.
 CSV_OPTIONS = {"header": "true", "enforceSchema": "true", "ignoreLeadingWhiteSpace": "false",
@@ -111,7 +111,7 @@ def read_mixed_folder(spark: SparkSession, path: str) -> DataFrame:
         parts.append(rows.select(*[F.col(f"`{c}`").try_cast(known[c].dataType).alias(known[c].name) if c in known else F.col(f"`{c}`") for c in rows.columns]))
     if not parts:
         raise FileNotFoundError(f"no Parquet or CSV file with columns under {path}")
-    return union_batches(*parts).distinct()
+    return drop_duplicate_rows(union_batches(*parts))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -11,7 +11,7 @@ from loadcast.operators.report import latest_revision
 from loadcast.operators.stats import impute_median, quartile_flags
 from loadcast.plans import jobs
 from loadcast.session import shared_dir, stage_table
-from loadcast.sources.io import write_features
+from loadcast.sources.io import read_mixed_folder, write_features
 from loadcast.sources.schemas import DEMAND_RECORDS
 from loadcast.sources.tables import read_table
 from loadcast.streaming import publish as pub
@@ -78,3 +78,12 @@ def test_distinct_rows_of_a_long_table_are_dealt_out_by_their_number(spark, monk
     found = clean.drop_duplicate_rows(rows)
     assert found.count() == 2500
     assert max(len(part) for part in found.rdd.glom().collect()) < 150
+
+
+def test_a_long_mixed_folder_is_dealt_out_by_its_number_of_rows(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(clean, "ROWS_TOGETHER", 100)
+    rows = spark.range(5000).select((F.col("id") % 2500).alias("record_id"), F.lit("MW").alias("unit"))
+    rows.write.parquet(f"{tmp_path}/parquet")
+    found = read_mixed_folder(spark, str(tmp_path))
+    assert found.count() == 2500
+    assert max(len(part) for part in found.rdd.glom().collect()) < 150
