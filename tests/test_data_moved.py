@@ -75,7 +75,7 @@ def test_staged_tables_and_snapshots_are_compressed_well(spark, tmp_path):
 def test_distinct_rows_of_a_long_table_are_dealt_out_by_their_number(spark, monkeypatch):
     monkeypatch.setattr(clean, "ROWS_TOGETHER", 100)
     rows = spark.range(5000).select((F.col("id") % 2500).alias("record_id"), F.lit(None).cast("string").alias("a.b"), F.lit(0.5).alias("ND"))
-    found = clean.drop_duplicate_rows(rows)
+    found = clean.drop_duplicate_rows(stage_table(rows, "repeated"))
     assert found.count() == 2500
     assert max(len(part) for part in found.rdd.glom().collect()) < 150
 
