@@ -79,3 +79,13 @@ def test_time_split_holds_out_latest_fifth(spark):
     df = spark.createDataFrame(rows, "record_id long, series_id string, timestamp timestamp_ntz, fetched_at timestamp_ntz")
     out = md.train_test_split(df).orderBy("record_id").collect()
     assert [r.split for r in out] == ["train"] * 8 + ["test"] * 3
+
+
+def test_rows_of_one_leaf_lie_together(spark):
+    rows = [(i, float(i * 7 % 4), float(i % 3), 100.0 * (i * 7 % 4), "test" if i % 5 == 0 else "train") for i in range(200)]
+    design = spark.createDataFrame(rows, "id long, a double, b double, y double, split string").repartition(2)
+    ordered = md.order_by_leaf(design, ["a", "b"], "y", max_depth=4)
+    assert ordered.columns == design.columns and sorted(map(tuple, ordered.collect())) == rows
+    for part in ordered.select("y").rdd.glom().collect():
+        labels = [r.y for r in part]
+        assert sum(x != y for x, y in zip(labels, labels[1:])) == len(set(labels)) - 1
