@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcast.functions import calendar as cal
@@ -11,7 +11,7 @@ from loadcast.operators.enrich import holiday_flag
 from loadcast.operators.models import fill_features, train_test_split
 from loadcast.operators.numbering import ROW_COUNT, ROW_NUMBER
 from loadcast.operators.stats import exact_percentiles
-from loadcast.operators.windows import lag_columns, series_window_features
+from loadcast.operators.windows import series_window_features
 from loadcast.plans.features import PAST_FEATURES, TRAINING_CALENDAR, past_features, training_calendar
 from loadcast.session import stage_table
 
@@ -22,14 +22,16 @@ def demand_gaps(series: DataFrame) -> DataFrame:
     """Runs of missing settlement periods of each series: first and last missing start, and their number.
 
     Periods are compared as true instants, so clock changes make no gaps. What lies before a series' first or after its last record is not missing.
+    Each day's starts are gathered into one row, so only one row a day is set in order within its series.
     """
-    starts = settlement_timestamp(series).select("series_id", F.unix_seconds("utc_start").alias("at")).distinct()
-    days = [("day", F.floor(F.col("at") / 86_400), F.col("day").asc())]
-    before = lag_columns(starts, ["at"], [1], keys=["series_id"], order=[F.col("at").asc()], buckets=days)
-    first = F.col("at_lag_1h") + HALF_HOUR
-    return before.filter(F.col("at") > first).select(
-        "series_id", F.timestamp_seconds(first).alias("gap_start"), F.timestamp_seconds(F.col("at") - HALF_HOUR).alias("gap_end"),
-        F.floor((F.col("at") - first + HALF_HOUR - 1) / HALF_HOUR).alias("periods_missing"))
+    starts = settlement_timestamp(series).select("series_id", F.unix_seconds("utc_start").alias("at")).dropna()
+    days = starts.groupBy("series_id", F.floor(F.col("at") / 86_400).alias("day")).agg(F.array_sort(F.collect_set("at")).alias("starts"))
+    earlier = F.lag(F.array_max("starts")).over(Window.partitionBy("series_id").orderBy("day"))
+    pairs = F.transform("starts", lambda at, i: F.struct(at.alias("at"), (F.coalesce(F.get("starts", i - 1), "earlier") + HALF_HOUR).alias("first")))
+    gaps = days.withColumn("earlier", earlier).select("series_id", F.inline(F.filter(pairs, lambda pair: pair["at"] > pair["first"])))
+    return gaps.select(
+        "series_id", F.timestamp_seconds("first").alias("gap_start"), F.timestamp_seconds(F.col("at") - HALF_HOUR).alias("gap_end"),
+        F.floor((F.col("at") - F.col("first") + HALF_HOUR - 1) / HALF_HOUR).alias("periods_missing"))
 
 
 def regional_emissions(current: DataFrame, carbon: DataFrame) -> DataFrame:

@@ -87,3 +87,10 @@ def test_a_long_mixed_folder_is_dealt_out_by_its_number_of_rows(spark, monkeypat
     found = read_mixed_folder(spark, str(tmp_path))
     assert found.count() == 2500
     assert max(len(part) for part in found.rdd.glom().collect()) < 150
+
+
+def test_gaps_of_a_long_table_are_found_in_small_parts(spark, tiny, monkeypatch):
+    monkeypatch.setattr(clean, "ROWS_TOGETHER", 100)
+    rows = read_table(spark, tiny, "demand_records").count()
+    assert "REPARTITION_BY_NUM" in (plan := executed_plan(jobs.demand_gaps(spark, tiny)))
+    assert f", {1 + rows // 100})" in plan and "fetched_at" not in plan
