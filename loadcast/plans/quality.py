@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadcast.operators.clean import settlement_timestamp
+from loadcast.operators.clean import deal_out, settlement_timestamp
 from loadcast.operators.stats import exact_percentiles
 from loadcast.operators.windows import lag_columns
 from loadcast.session import stage_table
@@ -51,6 +51,7 @@ def point_in_time_features(records: DataFrame) -> DataFrame:
 
     ``records`` are cleaned demand rows, all revisions included. Each half hour is aggregated once, to its current demand and
     its demand as known at each of the seven noons that may ask for it; no record is copied for a forecast date.
+    Rows are dealt out by series and date before they are aggregated, so a task's share does not grow with the table.
     """
     landed = F.struct("fetched_at", "record_id")
 
@@ -59,6 +60,7 @@ def point_in_time_features(records: DataFrame) -> DataFrame:
         return F.max_by("ND", F.when(F.col("fetched_at") <= noon, landed)).alias(f"known_{days}d")
 
     usable = records.filter(F.col("settlement_date").isNotNull() & F.col("SETTLEMENT_PERIOD").isNotNull())
+    usable = deal_out(usable.select(*PERIOD, "ND", "fetched_at", "record_id"), records.count(), "series_id", "settlement_date")
     half_hours = stage_table(usable.groupBy(*PERIOD).agg(F.max_by("ND", landed).alias("target"), *[known(d) for d in DAYS_BACK]), "known-at-noon")
 
     def used_on(days: int, **values: str) -> Column:
@@ -66,7 +68,8 @@ def point_in_time_features(records: DataFrame) -> DataFrame:
         return F.struct(F.date_add("settlement_date", days).alias("date"), *[(F.col(values[n]) if n in values else F.lit(None).cast("double")).alias(n) for n in names])
 
     uses = F.inline(F.array(used_on(0, target="target"), used_on(2, demand_2d="known_2d"), used_on(7, demand_7d="known_7d")))
-    rows = (half_hours.select("series_id", "SETTLEMENT_PERIOD", uses).groupBy("series_id", F.col("date").alias("settlement_date"), "SETTLEMENT_PERIOD")
+    used = half_hours.select("series_id", "SETTLEMENT_PERIOD", uses).withColumnRenamed("date", "settlement_date")
+    rows = (deal_out(used, 3 * half_hours.count(), "series_id", "settlement_date").groupBy(*PERIOD)
             .agg(*[F.max(c).alias(c) for c in ("target", "demand_2d", "demand_7d")]).filter(F.col("target").isNotNull()))
     days = half_hours.groupBy("series_id", "settlement_date").agg(
         *[F.struct(F.sum(f"known_{d}d").alias("total"), F.count(f"known_{d}d").alias("values")).alias(f"day_{d}") for d in DAYS_BACK])

@@ -94,3 +94,8 @@ def test_gaps_of_a_long_table_are_found_in_small_parts(spark, tiny, monkeypatch)
     rows = read_table(spark, tiny, "demand_records").count()
     assert "REPARTITION_BY_NUM" in (plan := executed_plan(jobs.demand_gaps(spark, tiny)))
     assert f", {1 + rows // 100})" in plan and "fetched_at" not in plan
+
+
+def test_half_hours_known_at_noon_are_aggregated_in_small_parts(spark, tiny, monkeypatch):
+    monkeypatch.setattr(clean, "ROWS_TOGETHER", 100)
+    assert "REPARTITION_BY_NUM" in executed_plan(jobs.build_point_in_time_features(spark, tiny))
